@@ -1,6 +1,7 @@
 """Readers and writers: CSV, JSON Lines, Parquet (plain and hour-partitioned)
 and JDBC."""
 
+from opsmetrics.sources.jdbc import JdbcTable, embedded_database, jdbc_scan, jdbc_sink
 from opsmetrics.sources.files import (
     csv_scan,
     csv_sink,
@@ -12,6 +13,10 @@ from opsmetrics.sources.files import (
 )
 
 __all__ = [
+    "JdbcTable",
+    "embedded_database",
+    "jdbc_scan",
+    "jdbc_sink",
     "csv_scan",
     "csv_sink",
     "json_scan",
