@@ -63,7 +63,10 @@ def keep_first_with_dropped(
     over every task, not one task's window.
     """
     firsts = df.groupBy(*keys).agg(F.min(order_col).alias(kept_col))
-    joined = df.join(firsts, [df[k].eqNullSafe(firsts[k]) for k in keys], "inner")
-    return joined.where(F.col(order_col) != F.col(kept_col)).select(
-        *[df[c] for c in df.columns], F.col(kept_col)
-    )
+    firsts = firsts.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], kept_col)
+    on = None
+    for i, k in enumerate(keys):
+        part = df[k].eqNullSafe(firsts[f"_k{i}"])
+        on = part if on is None else on & part
+    joined = df.join(firsts, on, "inner")
+    return joined.where(F.col(order_col) != F.col(kept_col)).select(*df.columns, kept_col)

@@ -31,6 +31,7 @@ def csv_scan(
     # Literal texts such as NA or N/A must stay text: only the empty unquoted
     # field is NULL.
     reader = reader.option("nullValue", "").option("emptyValue", "")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     return reader.csv(path)
 
 
@@ -44,6 +45,8 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
