@@ -721,3 +721,75 @@ def consent_events_hour_range(
 CONSENT_EVENTS_HOUR_RANGE_SQL = (
     FLAT_EVENTS_SQL + "WHERE datehour >= '2024-03-06-00' AND datehour <= '2024-03-06-23'\n"
 )
+
+
+# ---------------------------------------------------------------------------
+# Incremental metrics
+# ---------------------------------------------------------------------------
+
+KEPT_SCHEMA = (
+    "id string, datetime string, domain string, type string, user_id string, "
+    "country string, token string, datehour string"
+)
+METRICS_SCHEMA = (
+    "domain string, country string, pageviews bigint, pageviews_with_consent bigint, "
+    "consents_asked bigint, consents_asked_with_consent bigint, consents_given bigint, "
+    "consents_given_with_consent bigint, avg_pageviews_per_user double, datehour string"
+)
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
+def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_path: str) -> int:
+    """Merge one load of raw events into the metrics table.
+
+    ``store_path`` keeps every event id already counted (with the columns
+    the metrics need), partitioned by hour. A load keeps its own first copy
+    of each new id, drops ids already in the store, recomputes the metrics of
+    every hour it touches from the store plus the new events, and replaces
+    only those hour partitions of ``metrics_path``; the new events are
+    appended to the store last. A load whose ids are all known changes
+    nothing, and a load stopped before its store append is simply redone.
+    Returns the number of new events.
+    """
+    use_utc(spark)
+    fresh = kept_events(events)
+    has_store = _has_files(spark, store_path)
+    if has_store:
+        known = spark.read.schema(KEPT_SCHEMA).parquet(store_path).select("id")
+        fresh = fresh.join(known, "id", "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    added = fresh.count()
+    if added == 0:
+        return 0
+    touched = fresh.select("datehour").distinct()
+    affected = fresh
+    if has_store:
+        stored = spark.read.schema(KEPT_SCHEMA).parquet(store_path)
+        affected = stored.join(touched, "datehour", "left_semi").select(*FLAT_COLUMNS).unionByName(fresh)
+    metrics = hourly_consent_metrics(affected)
+    parquet_sink(metrics, metrics_path, partition_by=["datehour"], dynamic=True)
+    fresh.write.mode("append").partitionBy("datehour").parquet(store_path)
+    return added
+
+
+def read_metrics_table(spark: SparkSession, metrics_path: str) -> DataFrame:
+    return spark.read.schema(METRICS_SCHEMA).parquet(metrics_path).select(*METRIC_COLUMNS)
+
+
+def consent_metrics_incremental(spark: SparkSession, data_dir: str, split: str = "2024-03-08-00") -> DataFrame:
+    """Two loads (hours before ``split``, then the rest), the second load
+    repeated once more; returns the merged metrics table."""
+    base = work_dir(spark, "consent_incremental")
+    store, metrics = f"{base}/counted_events", f"{base}/metrics"
+    events = load_events(spark, data_dir)
+    first = events.where(F.col("datehour") < split)
+    rest = events.where(F.col("datehour") >= split)
+    merge_load(spark, first, store, metrics)
+    merge_load(spark, rest, store, metrics)
+    merge_load(spark, rest, store, metrics)
+    return read_metrics_table(spark, metrics)

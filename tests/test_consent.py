@@ -20,9 +20,27 @@ CASES = [
     (C.consent_json_scan, C.FLAT_EVENTS_SQL),
     (C.consent_events_compaction, C.CONSENT_EVENTS_COMPACTION_SQL),
     (C.consent_events_hour_range, C.CONSENT_EVENTS_HOUR_RANGE_SQL),
+    (C.consent_metrics_incremental, C.CONSENT_METRICS_SQL),
 ]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql(spark, data_dir, query, sql):
     assert assert_same_rows(query(spark, data_dir), sql, data_dir) > 0
+
+
+def test_incremental_load_is_idempotent_and_order_free(spark, data_dir):
+    from opsmetrics.runtime import work_dir
+    from tests.oracle import spark_rows
+
+    base = work_dir(spark, "incremental-test")
+    events = C.load_events(spark, data_dir)
+    hours = sorted(r[0] for r in events.select("datehour").distinct().collect())
+    cut = hours[len(hours) // 3]
+    parts = [events.where(events.datehour < cut), events.where(events.datehour >= cut)]
+    for part in parts:
+        C.merge_load(spark, part, f"{base}/store", f"{base}/metrics")
+    before = sorted(spark_rows(C.read_metrics_table(spark, f"{base}/metrics"))[1], key=str)
+    assert C.merge_load(spark, events, f"{base}/store", f"{base}/metrics") == 0
+    after = sorted(spark_rows(C.read_metrics_table(spark, f"{base}/metrics"))[1], key=str)
+    assert before == after
