@@ -518,3 +518,96 @@ SELECT c.report, c.key,
        CASE WHEN c.report IN ('pickup_zone', 'dropoff_zone') THEN z.zone END AS label, c.trips
 FROM c LEFT JOIN taxi_zones z ON z.locationid = c.key
 """
+
+
+# ---------------------------------------------------------------------------
+# Trip-duration model
+# ---------------------------------------------------------------------------
+
+# Trips of a plausible length train the model: more than 0 s, at most a day.
+MAX_TRAIN_SECONDS = 86400
+MODEL_LEVELS = [
+    ("zones", ["pulocationid"]),
+    ("pairs", ["pulocationid", "dolocationid"]),
+    ("cells", ["pulocationid", "dolocationid", "hour"]),
+]
+
+
+def _prior_weight(groups: DataFrame) -> float | None:
+    """Empirical-Bayes pseudo-count ``sigma2 / tau2`` for one level, from its
+    groups' (n, s, q, parent) where ``parent`` is the level above's estimate.
+    ``None`` when the groups vary no more than chance (use the parent)."""
+    r = groups.agg(
+        F.sum("n").alias("N"),
+        F.count(F.lit(1)).alias("G"),
+        F.sum(F.col("q") - F.col("s") * F.col("s") / F.col("n")).alias("within"),
+        F.sum(F.col("n") * F.pow(F.col("s") / F.col("n") - F.col("parent"), 2)).alias("between"),
+    ).first()
+    if r is None or r.N is None or r.N <= r.G:
+        return None
+    sigma2 = max(r.within / (r.N - r.G), 0.0)
+    tau2 = r.between / r.N - sigma2 * r.G / r.N
+    if tau2 <= 0:
+        return None
+    return sigma2 / tau2
+
+
+def fit_duration_model(trips: DataFrame) -> dict[str, DataFrame]:
+    """Learn expected duration per (pickup zone, drop-off zone, pickup hour).
+
+    One aggregation over the trips gives count, total and total of squares
+    per cell; the coarser levels (pickup zone, zone pair) are rolled up from
+    the cells, not from the trips, so every table is bounded by the number
+    of zone ids. Each level's mean is shrunk towards the level above with an
+    empirical-Bayes weight: ``(s + m * parent) / (n + m)`` where ``m`` is the
+    within-group variance over the between-group variance of that level; a
+    level whose groups differ no more than chance falls back to its parent.
+    """
+    d = trip_seconds().cast("double")
+    train = trips.where((d > 0) & (d <= MAX_TRAIN_SECONDS))
+    cells = train.groupBy(
+        "pulocationid", "dolocationid", utc_hour(F.col(PICKUP)).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(d).alias("s"), F.sum(d * d).alias("q"))
+    cells = cells.checkpoint(eager=True)
+    overall = cells.agg((F.sum("s") / F.sum("n")).alias("estimate"))
+    model: dict[str, DataFrame] = {"overall": overall}
+    parent = overall.first()["estimate"]
+    parent_table, parent_keys = None, []
+    for name, keys in MODEL_LEVELS:
+        groups = cells.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("q").alias("q"))
+        if parent_table is None:
+            groups = groups.withColumn("parent", F.lit(parent))
+        else:
+            groups = groups.join(parent_table.withColumnRenamed("estimate", "parent"), parent_keys)
+        weight = _prior_weight(groups)
+        if weight is None:
+            estimate = F.col("parent")
+        else:
+            estimate = (F.col("s") + F.lit(weight) * F.col("parent")) / (F.col("n") + F.lit(weight))
+        table = groups.select(*keys, estimate.alias("estimate")).checkpoint(eager=True)
+        model[name] = table
+        parent_table, parent_keys = table, keys
+    return model
+
+
+def predict_durations(trips: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
+    """Every trip with its actual and predicted duration (seconds): the
+    estimate of the most specific level that has seen its cell."""
+    keyed = trips.withColumn("hour", utc_hour(F.col(PICKUP)))
+    scored = (
+        keyed.join(model["cells"].withColumnRenamed("estimate", "p3"), ["pulocationid", "dolocationid", "hour"], "left")
+        .join(model["pairs"].withColumnRenamed("estimate", "p2"), ["pulocationid", "dolocationid"], "left")
+        .join(model["zones"].withColumnRenamed("estimate", "p1"), ["pulocationid"], "left")
+    )
+    predicted = F.coalesce("p3", "p2", "p1", F.lit(model["overall"].first()["estimate"]))
+    return scored.select(
+        *TRIP_COLUMNS,
+        trip_seconds().alias("duration_secs"),
+        predicted.alias("predicted_duration_secs"),
+    )
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the duration model on the trips and score every trip."""
+    trips = load_trips(spark, data_dir)
+    return predict_durations(trips, fit_duration_model(trips))

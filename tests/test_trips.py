@@ -67,3 +67,52 @@ def test_duration_quantiles_within_rank_error(spark, data_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks, (zone, est)
             assert min(abs(r - exact_rank) for r in ranks) <= tol
+
+
+def _held_out(spark, train, test):
+    model = T.fit_duration_model(train)
+    scored = T.predict_durations(test, model)
+    mean = train.agg(F.avg(seconds_between(F.col(T.PICKUP), F.col(T.DROPOFF)))).first()[0]
+    return scored.agg(
+        F.sqrt(F.avg(F.pow(F.col("predicted_duration_secs") - F.col("duration_secs"), 2))).alias("model"),
+        F.sqrt(F.avg(F.pow(F.col("duration_secs") - F.lit(mean), 2))).alias("baseline"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+
+
+def test_duration_model_no_worse_than_global_mean_on_held_out_days(spark, data_dir):
+    trips = T.load_trips(spark, data_dir)
+    d = seconds_between(F.col(T.PICKUP), F.col(T.DROPOFF))
+    plausible = trips.where((d > 0) & (d <= 86400))
+    cut = F.to_timestamp(F.lit("2024-03-09 00:00:00"))
+    got = _held_out(spark, plausible.where(F.col(T.PICKUP) < cut), plausible.where(F.col(T.PICKUP) >= cut))
+    assert got.n > 0
+    assert got.model <= got.baseline * 1.01
+
+
+def test_duration_model_learns_zone_pair_signal(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(4000):
+        pu, do = rng.randint(1, 6), rng.randint(1, 6)
+        secs = 300 * pu + 120 * do + rng.randint(-60, 60)
+        start = 1709510400 + rng.randint(0, 6 * 86400)
+        rows.append((start, start + secs, pu, do))
+    df = spark.createDataFrame(rows, "p long, d long, pulocationid int, dolocationid int").select(
+        F.timestamp_seconds("p").alias(T.PICKUP), F.timestamp_seconds("d").alias(T.DROPOFF),
+        "pulocationid", "dolocationid",
+        *[F.lit(None).cast(t).alias(c) for c, t in [
+            ("vendorid", "int"), ("passenger_count", "int"), ("trip_distance", "double"),
+            ("payment_type", "int"), ("fare_amount", "double"), ("total_amount", "double")]],
+    )
+    cut = F.to_timestamp(F.lit("2024-03-09 00:00:00"))
+    got = _held_out(spark, df.where(F.col(T.PICKUP) < cut), df.where(F.col(T.PICKUP) >= cut))
+    assert got.model < 0.2 * got.baseline
+
+
+def test_duration_model_scores_every_trip(spark, data_dir):
+    scored = T.trip_duration_model(spark, data_dir)
+    assert scored.count() == T.load_trips(spark, data_dir).count()
+    assert scored.where(F.col("predicted_duration_secs").isNull()).count() == 0
