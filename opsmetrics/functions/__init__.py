@@ -2,10 +2,12 @@
 inside whole-stage code generation); none is a Python UDF."""
 
 from opsmetrics.functions.consent import ConsentToken, parse_consent_token
-from opsmetrics.functions.numeric import duration_bucket, ratio_half_up, round_half_even, round_half_up
+from opsmetrics.functions.numeric import duration_bucket, ratio_half_up, round_half_even, round_half_up, typed
 from opsmetrics.functions.text import keep_letters, strip_non_ascii
 from opsmetrics.functions.timefn import (
+    datehour_key,
     epoch_to_date,
+    epoch_to_local,
     epoch_to_timestamp,
     floor_seconds,
     local_date,
@@ -24,9 +26,12 @@ __all__ = [
     "ratio_half_up",
     "round_half_even",
     "round_half_up",
+    "typed",
     "keep_letters",
     "strip_non_ascii",
+    "datehour_key",
     "epoch_to_date",
+    "epoch_to_local",
     "epoch_to_timestamp",
     "floor_seconds",
     "local_date",

@@ -33,3 +33,9 @@ def duration_bucket(seconds: Column, width: int = 10) -> Column:
     if width != 10**digits:
         raise ValueError("width must be a power of ten")
     return F.round(seconds.cast("long"), -digits)
+
+
+def typed(col: Column, type_name: str) -> Column:
+    """Cast text or numbers to ``type_name``; values that do not convert
+    become NULL instead of failing the job under ANSI mode."""
+    return col.try_cast(type_name)

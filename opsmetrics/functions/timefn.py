@@ -59,6 +59,23 @@ def epoch_to_date(seconds: Column, unit: str = "s") -> Column:
     return utc_date(epoch_to_timestamp(seconds, unit))
 
 
+def epoch_to_local(seconds: Column, tz: str, unit: str = "s") -> Column:
+    """Epoch number to a timestamp showing the wall clock of zone ``tz``
+    (under a UTC session)."""
+    return F.from_utc_timestamp(epoch_to_timestamp(seconds, unit), tz)
+
+
+def datehour_key(ts: Column) -> Column:
+    """The ``YYYY-MM-DD-HH`` label of a timestamp's UTC hour, as used by
+    hour-partitioned event directories."""
+    hour_start = utc_hour_start(ts)
+    return F.concat(
+        F.date_format(utc_date(hour_start), "yyyy-MM-dd"),
+        F.lit("-"),
+        F.lpad(utc_hour(hour_start).cast("string"), 2, "0"),
+    )
+
+
 def local_date(ts: Column, tz: str) -> Column:
     """Calendar date of a UTC instant as seen in zone ``tz``.
 

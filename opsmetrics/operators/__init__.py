@@ -1,13 +1,14 @@
 """DataFrame -> DataFrame operators used by the jobs in ``opsmetrics.plans``."""
 
 from opsmetrics.operators.dedup import keep_first, keep_first_with_dropped
-from opsmetrics.operators.ranking import mode_by, top_k
+from opsmetrics.operators.ranking import fill_missing, mode_by, top_k
 from opsmetrics.operators.sketches import approx_distinct, approx_quantiles
-from opsmetrics.operators.sequences import previous_value, sessionize_by_gap, tag_union
+from opsmetrics.operators.sequences import previous_value, running_total, sessionize_by_gap, tag_union, with_neighbours
 
 __all__ = [
     "keep_first",
     "keep_first_with_dropped",
+    "fill_missing",
     "mode_by",
     "top_k",
     "approx_distinct",
@@ -15,4 +16,6 @@ __all__ = [
     "previous_value",
     "sessionize_by_gap",
     "tag_union",
+    "running_total",
+    "with_neighbours",
 ]

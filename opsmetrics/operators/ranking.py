@@ -28,3 +28,9 @@ def mode_by(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFra
     24 hours) the state per group is bounded whatever the group size.
     """
     return df.groupBy(*keys).agg(F.mode(F.col(value), deterministic=True).alias(out))
+
+
+def fill_missing(df: DataFrame, value: float, cols: Sequence[str]) -> DataFrame:
+    """Replace NULL in the chosen numeric columns (an explicit, opt-in fill;
+    jobs keep NULL for a missing measure by default)."""
+    return df.fillna(value, subset=list(cols))

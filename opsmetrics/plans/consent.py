@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from opsmetrics.functions import parse_consent_token, parse_utc_datetime, ratio_half_up, utc_date
 from opsmetrics.operators import approx_distinct, approx_quantiles, keep_first, sessionize_by_gap, top_k
-from opsmetrics.runtime import read_table, use_utc, work_dir
+from opsmetrics.runtime import checkpoint_root, read_table, use_utc, work_dir
 from opsmetrics.sources import json_scan, json_sink, parquet_sink, partitioned_scan
 
 # Declared schema of a raw event line; datehour comes from the directory name.
@@ -757,6 +757,7 @@ def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_
     Returns the number of new events.
     """
     use_utc(spark)
+    checkpoint_root(spark)
     fresh = kept_events(events)
     has_store = _has_files(spark, store_path)
     if has_store:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from opsmetrics.functions import duration_bucket, seconds_between, utc_date, utc_hour
 from opsmetrics.operators import approx_quantiles, mode_by, top_k
-from opsmetrics.runtime import read_table, use_utc, work_dir
+from opsmetrics.runtime import checkpoint_root, read_table, use_utc, work_dir
 from opsmetrics.sources import csv_scan, csv_sink, parquet_sink
 
 TRIP_COLUMNS = [
@@ -563,6 +563,7 @@ def fit_duration_model(trips: DataFrame) -> dict[str, DataFrame]:
     within-group variance over the between-group variance of that level; a
     level whose groups differ no more than chance falls back to its parent.
     """
+    checkpoint_root(trips.sparkSession)
     d = trip_seconds().cast("double")
     train = trips.where((d > 0) & (d <= MAX_TRAIN_SECONDS))
     cells = train.groupBy(

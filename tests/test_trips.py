@@ -116,3 +116,19 @@ def test_duration_model_scores_every_trip(spark, data_dir):
     scored = T.trip_duration_model(spark, data_dir)
     assert scored.count() == T.load_trips(spark, data_dir).count()
     assert scored.where(F.col("predicted_duration_secs").isNull()).count() == 0
+
+
+def test_time_helpers(spark):
+    from opsmetrics.functions import datehour_key, epoch_to_local, local_to_utc, typed
+
+    df = spark.sql("SELECT TIMESTAMP'2020-03-05 00:30:00' AS t, 1583368200L AS n, 'x1' AS s, '12' AS k")
+    row = df.select(
+        datehour_key(F.col("t")), local_to_utc(F.col("t"), "Africa/Blantyre"),
+        epoch_to_local(F.col("n"), "Africa/Blantyre"), typed(F.col("s"), "int"), typed(F.col("k"), "int"),
+    ).first()
+    import datetime as dt
+
+    assert row[0] == "2020-03-05-00"
+    assert row[1] == dt.datetime(2020, 3, 4, 22, 30)
+    assert row[2] == dt.datetime(2020, 3, 5, 2, 30)
+    assert row[3] is None and row[4] == 12
