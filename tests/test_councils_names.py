@@ -31,6 +31,7 @@ def test_matches_sql(spark, data_dir, query, sql):
 
 
 def test_text_functions_examples(spark):
+    # Names made up for the test.
     df = spark.createDataFrame([("Zoë-4{x}",), ("plain ascii 1",), (None,), ("🙂",)], "s string")
     got = df.select(keep_letters(F.col("s")), strip_non_ascii(F.col("s"))).collect()
     assert [tuple(r) for r in got] == [
@@ -53,6 +54,7 @@ def test_kept_and_dropped_cover_every_id_once(spark, data_dir):
 
 
 def test_csv_reader_drops_byte_order_mark(spark, tmp_path):
+    # A lookup row made up for the test.
     path = os.path.join(tmp_path, "lookup.csv")
     with open(path, "w", encoding="utf-8-sig") as f:
         f.write("local_authority,avg_price_nov_2019,avg_price_nov_2018,difference\n")

@@ -93,6 +93,7 @@ def test_duration_model_no_worse_than_global_mean_on_held_out_days(spark, data_d
 def test_duration_model_learns_zone_pair_signal(spark):
     import random
 
+    # Trips made up for the test: duration set by the zone pair plus noise.
     rng = random.Random(7)
     rows = []
     for i in range(4000):
