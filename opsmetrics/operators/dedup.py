@@ -1,18 +1,22 @@
 """Deduplication that keeps a chosen row per key.
 
-``keep_first`` is an aggregation, not a window: each key keeps the minimum
-of ``struct(order..., payload...)``. Struct comparison is field by field with
-NULLs first, which is exactly "first by these columns, NULLs first". Because
-it is an aggregate, Spark combines map-side before the shuffle, so a key with
-millions of copies (a hot id) costs one row per map partition on the wire
-instead of one task sorting all of them.
+Both forms reduce map-side before the shuffle, so a key with millions of
+copies (a hot id) costs one row per map partition on the wire instead of
+one task sorting all of them:
+
+* without a copy count, ``row_number() == 1`` over the key, which Spark
+  plans as a partial ``WindowGroupLimit`` before the exchange and a final
+  one after it;
+* with a copy count, an aggregation keeping ``min(struct(order...,
+  payload...))`` next to ``count(*)``; struct comparison is field by field
+  with NULLs first, the same order as the window form.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ColumnLike = str | Column
@@ -31,6 +35,12 @@ def keep_first(
     the key is added.
     """
     keys = list(keys)
+    if not count_col:
+        ordering = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order]
+        named = {c for c in order if isinstance(c, str)}
+        ordering += [F.col(c).asc_nulls_first() for c in df.columns if c not in keys and c not in named]
+        w = Window.partitionBy(*keys).orderBy(*ordering)
+        return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     payload = [c for c in df.columns if c not in keys]
     fields: list[Column] = []
     source: dict[str, str] = {}
