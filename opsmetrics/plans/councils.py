@@ -122,28 +122,30 @@ COUNCIL_ENRICHMENT_IGNORE_CASE_SQL = _enrichment_sql(True)
 
 
 def land_council_csvs(councils: DataFrame, prices: DataFrame, volumes: DataFrame, base: str) -> dict[str, str]:
-    """Write each council list and both lookups as header CSV files, the
-    form the enrichment job reads. Returns the path of each input."""
-    paths = {}
-    for name in COUNCIL_TYPES:
-        paths[name] = f"{base}/{name}"
-        rows = councils.where(F.col("list_name") == name).select("council", "county")
-        csv_sink(rows, paths[name])
+    """Write the council lists (one ``list_name=...`` directory per list) and
+    both lookups as header CSV files, the form the enrichment job reads.
+    Returns the path of each input."""
+    (
+        councils.write.mode("overwrite").partitionBy("list_name")
+        .option("header", True).option("nullValue", "").option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(f"{base}/lists")
+    )
     csv_sink(prices, f"{base}/prices")
     csv_sink(volumes, f"{base}/volumes")
-    return {**paths, "prices": f"{base}/prices", "volumes": f"{base}/volumes"}
+    return {"lists": f"{base}/lists", "prices": f"{base}/prices", "volumes": f"{base}/volumes"}
 
 
 def run_enrichment(spark: SparkSession, inputs: dict[str, str], out_path: str) -> DataFrame:
-    """Read the four council lists and two lookups as header CSV (a UTF-8
-    byte-order mark is dropped by the reader), type the measures, enrich
-    and write the table. Returns the written table."""
+    """Read the council lists and two lookups as header CSV (a UTF-8
+    byte-order mark is dropped by the reader), name each council's type from
+    the list it came from, type the measures, enrich and write the table.
+    Returns the written table."""
     use_utc(spark)
-    lists = {label: csv_scan(spark, inputs[name], schema=COUNCIL_SCHEMA) for name, label in COUNCIL_TYPES.items()}
-    tagged = tag_union(lists, "council_type").select("council", "county", "council_type")
+    lists = csv_scan(spark, inputs["lists"], schema=COUNCIL_SCHEMA + ", list_name string")
     prices = csv_scan(spark, inputs["prices"], schema=PRICE_SCHEMA)
     volumes = csv_scan(spark, inputs["volumes"], schema=VOLUME_SCHEMA)
-    parquet_sink(enrich(tagged, prices, volumes), out_path)
+    parquet_sink(enrich(tag_councils(lists), prices, volumes), out_path)
     return spark.read.parquet(out_path)
 
 
