@@ -794,3 +794,19 @@ def consent_metrics_incremental(spark: SparkSession, data_dir: str, split: str =
     merge_load(spark, rest, store, metrics)
     merge_load(spark, rest, store, metrics)
     return read_metrics_table(spark, metrics)
+
+
+def quarantine_counts(bad: DataFrame) -> DataFrame:
+    """Quarantined raw events per hour directory and reason: a monitor of
+    how much each delivery hour loses to validation."""
+    return bad.groupBy("datehour", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def consent_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    _valid, bad = split_quarantine(load_events(spark, data_dir))
+    return quarantine_counts(bad)
+
+
+CONSENT_QUARANTINE_SUMMARY_SQL = f"""
+SELECT datehour, reason, count(*)::BIGINT AS rows FROM ({CONSENT_EVENT_QUARANTINE_SQL}) GROUP BY 1, 2
+"""

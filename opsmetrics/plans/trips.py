@@ -15,7 +15,7 @@ before it joins, so only one row per key meets the zone list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.functions import duration_bucket, seconds_between, utc_date, utc_hour
@@ -612,3 +612,26 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the duration model on the trips and score every trip."""
     trips = load_trips(spark, data_dir)
     return predict_durations(trips, fit_duration_model(trips))
+
+
+def quarantine_summary(bad: DataFrame) -> DataFrame:
+    """Quarantined trips per UTC pickup day and reason, with their share of
+    that day's quarantined trips: a daily data-quality monitor."""
+    counts = bad.groupBy(utc_date(F.col(PICKUP)).alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    share = F.col("trips") / F.sum("trips").over(Window.partitionBy("day"))
+    return counts.withColumn("share", share)
+
+
+def trip_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    _clean, bad = quarantine_trips(load_trips(spark, data_dir), load_zones(spark, data_dir))
+    return quarantine_summary(bad)
+
+
+TRIP_QUARANTINE_SUMMARY_SQL = f"""
+WITH q AS ({TRIP_VALIDATION_QUARANTINE_SQL}),
+c AS (SELECT CAST({PICKUP} AT TIME ZONE 'UTC' AS DATE) AS day, reason, count(*)::BIGINT AS trips
+      FROM q GROUP BY 1, 2)
+SELECT day, reason, trips, trips::DOUBLE / sum(trips) OVER (PARTITION BY day) AS share FROM c
+"""

@@ -25,6 +25,7 @@ UNORDERED = [
     (T.trip_validation_quarantine, T.TRIP_VALIDATION_QUARANTINE_SQL),
     (T.zone_list_scan, T.ZONE_LIST_SCAN_SQL),
     (T.trip_analytics_job, T.TRIP_ANALYTICS_JOB_SQL),
+    (T.trip_quarantine_summary, T.TRIP_QUARANTINE_SUMMARY_SQL),
 ]
 
 
