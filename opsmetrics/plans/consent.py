@@ -299,13 +299,23 @@ def split_quarantine(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
+def run_validated_metrics(
+    spark: SparkSession, events: DataFrame, quarantine_path: str, metrics_path: str
+) -> DataFrame:
+    """Write events failing validation to their own table, compute the hourly
+    metrics from the events that pass every check only, and write them too.
+    Returns the quarantine table as written."""
+    valid, bad = split_quarantine(events)
+    parquet_sink(bad, quarantine_path)
+    parquet_sink(hourly_consent_metrics(kept_events(valid)), metrics_path)
+    return spark.read.parquet(quarantine_path)
+
+
 def consent_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write events failing validation to a quarantine table and return it.
-    The valid side is what downstream metrics consume."""
-    _valid, bad = split_quarantine(load_events(spark, data_dir))
-    path = f"{work_dir(spark, 'consent_quarantine')}/quarantine"
-    parquet_sink(bad, path)
-    return spark.read.parquet(path)
+    """Quarantine invalid events and build the metrics from the rest;
+    returns the quarantined rows."""
+    base = work_dir(spark, "consent_quarantine")
+    return run_validated_metrics(spark, load_events(spark, data_dir), f"{base}/quarantine", f"{base}/metrics")
 
 
 CONSENT_EVENT_QUARANTINE_SQL = f"""

@@ -396,13 +396,24 @@ def quarantine_trips(
     return clean, bad
 
 
+def run_validated_reports(
+    spark: SparkSession, trips: DataFrame, zones: DataFrame, quarantine_path: str, reports_path: str
+) -> DataFrame:
+    """Write failing trips to a quarantine table and the trip reports of the
+    passing trips to their own table. Returns the quarantine as written."""
+    clean, bad = quarantine_trips(trips, zones)
+    parquet_sink(bad, quarantine_path)
+    parquet_sink(trip_reports(clean, zones), reports_path, partition_by=["report"])
+    return spark.read.parquet(quarantine_path)
+
+
 def trip_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write failing trips to a quarantine table and return it; the clean
-    side feeds the reports."""
-    _clean, bad = quarantine_trips(load_trips(spark, data_dir), load_zones(spark, data_dir))
-    path = f"{work_dir(spark, 'trip_quarantine')}/quarantine"
-    parquet_sink(bad, path)
-    return spark.read.parquet(path)
+    """Quarantine impossible trips and report on the clean ones; returns the
+    quarantined trips."""
+    base = work_dir(spark, "trip_quarantine")
+    return run_validated_reports(
+        spark, load_trips(spark, data_dir), load_zones(spark, data_dir), f"{base}/quarantine", f"{base}/reports"
+    )
 
 
 TRIP_VALIDATION_QUARANTINE_SQL = f"""
