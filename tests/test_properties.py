@@ -34,12 +34,17 @@ def test_neighbours_equal_plain_window(spark, rows, width):
 @SETTINGS
 @given(rows=rows_st, width=st.sampled_from([1, 9, 3000]))
 def test_running_total_equals_plain_window(spark, rows, width):
-    data = [(k, t, v, i) for i, (k, t, v) in enumerate(rows)]
+    # Every third value NULL: sums stay NULL until a value is seen.
+    data = [(k, t, None if i % 3 == 1 else v, i) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t long, v int, i int").withColumn("c", F.floor(F.col("t") / width))
-    got = running_total(df, ["k"], "c", [("t", True), ("i", True)], F.col("v"), "s").select("i", "s")
+    got = running_total(df, ["k"], "c", [("t", True), ("i", True)], {"s": F.col("v")}).select("i", "s")
     w = Window.partitionBy("k").orderBy("t", "i").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("i", F.sum("v").over(w).alias("s"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    peers = running_total(df, ["k"], "c", [("t", True)], {"s": F.col("v")}, peers=True).select("i", "s")
+    wr = Window.partitionBy("k").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
+    want_peers = df.select("i", F.sum("v").over(wr).alias("s"))
+    assert sorted(map(tuple, peers.collect())) == sorted(map(tuple, want_peers.collect()))
 
 
 @SETTINGS
