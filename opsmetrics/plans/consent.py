@@ -18,6 +18,7 @@ stored table (named ``consent_events``); the tests compare both.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -748,10 +749,12 @@ METRICS_SCHEMA = (
 )
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path))
+def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The counted-event store, or None before the first load wrote it."""
+    try:
+        return spark.read.schema(KEPT_SCHEMA).parquet(path)
+    except AnalysisException:
+        return None
 
 
 def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_path: str) -> int:
@@ -769,18 +772,16 @@ def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_
     use_utc(spark)
     checkpoint_root(spark)
     fresh = kept_events(events)
-    has_store = _has_files(spark, store_path)
-    if has_store:
-        known = spark.read.schema(KEPT_SCHEMA).parquet(store_path).select("id")
-        fresh = fresh.join(known, "id", "left_anti")
+    stored = _read_store(spark, store_path)
+    if stored is not None:
+        fresh = fresh.join(stored.select("id"), "id", "left_anti")
     fresh = fresh.checkpoint(eager=True)
     added = fresh.count()
     if added == 0:
         return 0
     touched = fresh.select("datehour").distinct()
     affected = fresh
-    if has_store:
-        stored = spark.read.schema(KEPT_SCHEMA).parquet(store_path)
+    if stored is not None:
         affected = stored.join(touched, "datehour", "left_semi").select(*FLAT_COLUMNS).unionByName(fresh)
     metrics = hourly_consent_metrics(affected)
     parquet_sink(metrics, metrics_path, partition_by=["datehour"], dynamic=True)
