@@ -45,3 +45,40 @@ def test_incremental_load_is_idempotent_and_order_free(spark, data_dir):
     assert C.merge_load(spark, events, f"{base}/store", f"{base}/metrics") == 0
     after = sorted(spark_rows(C.read_metrics_table(spark, f"{base}/metrics"))[1], key=str)
     assert before == after
+
+
+def test_hourly_distinct_users_within_bounds(spark, data_dir):
+    from tests.oracle import duck_rows, spark_rows
+
+    _, exact = duck_rows(
+        "SELECT datehour, domain, count(DISTINCT struct_extract(\"user\", 'id')) FROM consent_events "
+        "WHERE struct_extract(\"user\", 'id') IS NOT NULL GROUP BY 1, 2", data_dir)
+    _, est = spark_rows(C.distinct_users_per_hour_approx(spark, data_dir))
+    est = {(a, b): n for a, b, n in est}
+    assert set(est) == {(a, b) for a, b, _ in exact}
+    for a, b, n in exact:
+        if n <= 50:
+            assert est[(a, b)] == n
+        else:
+            assert abs(est[(a, b)] - n) <= max(1, 0.05 * n)
+
+
+def test_pageview_quantiles_within_rank_error(spark, data_dir):
+    from tests.oracle import duck_rows
+
+    _, rows = duck_rows(
+        f"WITH {C.KEPT_EVENTS_SQL} SELECT domain, user_id, count(*) AS c FROM kept "
+        "WHERE type = 'pageview' AND domain IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2", data_dir)
+    per_domain = {}
+    for domain, _user, c in rows:
+        per_domain.setdefault(domain, []).append(c)
+    got = {r.domain: r for r in C.pageviews_per_user_quantiles_approx(spark, data_dir).collect()}
+    assert set(got) == set(per_domain)
+    for domain, values in per_domain.items():
+        values.sort()
+        n = len(values)
+        assert got[domain].users == n
+        for q, est in ((0.5, got[domain].p50), (0.9, got[domain].p90)):
+            exact_rank = next(i for i in range(1, n + 1) if i >= q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == est]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, int(0.01 * n))
