@@ -196,15 +196,15 @@ FROM g
 
 
 # ---------------------------------------------------------------------------
-# The metrics exactly as the original job computed them
+# The legacy hourly output, kept for reconciliation
 # ---------------------------------------------------------------------------
 
 def event_volume_metrics(events: DataFrame) -> DataFrame:
-    """The original hourly output: events deduplicated by id (all NULL ids
+    """The legacy hourly output: events deduplicated by id (all NULL ids
     being one id), then per (datehour, domain, country) three columns that
     each hold the group's event count, and the pageview share of events.
 
-    The original counted 0/1 indicators that are never NULL, so every count
+    The legacy job counted 0/1 indicators that are never NULL, so every count
     equals the group size; this keeps that result for comparison.
     """
     kept = keep_first(flatten_events(events), ["id"], KEEP_ORDER)
