@@ -82,3 +82,26 @@ def test_pageview_quantiles_within_rank_error(spark, data_dir):
             exact_rank = next(i for i in range(1, n + 1) if i >= q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, int(0.01 * n))
+
+
+def test_with_consent_never_exceeds_total(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    m = C.hourly_consent_metrics(C.kept_events(C.load_events(spark, data_dir)))
+    bad = m.where(
+        (F.col("pageviews_with_consent") > F.col("pageviews"))
+        | (F.col("consents_asked_with_consent") > F.col("consents_asked"))
+        | (F.col("consents_given_with_consent") > F.col("consents_given"))
+    )
+    assert bad.count() == 0
+
+
+def test_metrics_do_not_depend_on_input_partitioning(spark, data_dir):
+    from tests.oracle import spark_rows
+
+    events = C.load_events(spark, data_dir)
+    a = C.hourly_consent_metrics(C.kept_events(events))
+    b = C.hourly_consent_metrics(C.kept_events(events.repartition(13, "datehour")))
+    c = C.hourly_consent_metrics(C.kept_events(events.repartition(3)))
+    rows = [sorted(spark_rows(x)[1], key=str) for x in (a, b, c)]
+    assert rows[0] == rows[1] == rows[2]
