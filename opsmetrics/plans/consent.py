@@ -222,6 +222,7 @@ def event_volume_metrics(events: DataFrame) -> DataFrame:
 
 
 def event_volume_metrics_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy hourly event volumes and pageview share per domain and country."""
     return event_volume_metrics(load_events(spark, data_dir))
 
 
@@ -257,6 +258,7 @@ def dedup_with_copies(events: DataFrame) -> DataFrame:
 
 
 def consent_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event id, the earliest-delivered copy, with the number of copies."""
     return dedup_with_copies(load_events(spark, data_dir))
 
 
@@ -346,6 +348,7 @@ def token_flags(kept: DataFrame) -> DataFrame:
 
 
 def consent_token_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kept event: token validity, enabled purposes and vendors, and the consent flag."""
     return token_flags(kept_events(load_events(spark, data_dir)))
 
 
@@ -378,6 +381,7 @@ def arrival_lag_histogram(events: DataFrame) -> DataFrame:
 
 
 def late_event_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per whole-hour lag between an event's hour and its hour directory."""
     return arrival_lag_histogram(load_events(spark, data_dir))
 
 
@@ -406,6 +410,7 @@ def daily_consent_rate(kept: DataFrame) -> DataFrame:
 
 
 def daily_consent_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and normalised country: kept events, events with consent and the share."""
     return daily_consent_rate(kept_events(load_events(spark, data_dir)))
 
 
@@ -442,10 +447,12 @@ def vendor_counts(kept: DataFrame) -> DataFrame:
 
 
 def purpose_enable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consent purpose: kept events enabling it and their distinct users."""
     return purpose_counts(kept_events(load_events(spark, data_dir)))
 
 
 def vendor_enable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor: kept events enabling it and their distinct users."""
     return vendor_counts(kept_events(load_events(spark, data_dir)))
 
 
@@ -481,6 +488,7 @@ def hourly_distinct_users(events: DataFrame) -> DataFrame:
 
 
 def distinct_users_per_hour_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per hour directory and domain."""
     return hourly_distinct_users(load_events(spark, data_dir))
 
 
@@ -496,6 +504,7 @@ def top_pageview_domains(kept: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_domains_by_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten domains with the most kept pageviews."""
     return top_pageview_domains(kept_events(load_events(spark, data_dir)))
 
 
@@ -521,6 +530,7 @@ def top_event_users(kept: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_users_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most kept events and their share of all events."""
     return top_event_users(kept_events(load_events(spark, data_dir)))
 
 
@@ -553,6 +563,8 @@ def pageview_quantiles(kept: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def pageviews_per_user_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain: users with pageviews and approximate median and 90th percentile of pageviews
+    per user."""
     return pageview_quantiles(kept_events(load_events(spark, data_dir)))
 
 
@@ -588,6 +600,7 @@ def consent_sessions(kept: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFra
 
 
 def user_consent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, 30-minute-gap sessions with event and pageview counts and the consent flag."""
     return consent_sessions(kept_events(load_events(spark, data_dir)))
 
 
@@ -629,6 +642,7 @@ def conversion_by_domain(kept: DataFrame) -> DataFrame:
 
 
 def consent_conversion_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain: users asked, users who consented and the conversion share."""
     return conversion_by_domain(kept_events(load_events(spark, data_dir)))
 
 
@@ -699,6 +713,8 @@ def write_compacted(spark: SparkSession, events: DataFrame, table_path: str) ->
 
 
 def consent_events_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the raw events as a deduplicated, typed table partitioned by hour; returns the
+    table as written."""
     path = f"{work_dir(spark, 'consent_compaction')}/events"
     return write_compacted(spark, load_events(spark, data_dir), path)
 
@@ -790,6 +806,7 @@ def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_
 
 
 def read_metrics_table(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """The hour-partitioned metrics table with its columns in report order."""
     return spark.read.schema(METRICS_SCHEMA).parquet(metrics_path).select(*METRIC_COLUMNS)
 
 
@@ -814,6 +831,7 @@ def quarantine_counts(bad: DataFrame) -> DataFrame:
 
 
 def consent_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined raw events per hour directory and reason."""
     _valid, bad = split_quarantine(load_events(spark, data_dir))
     return quarantine_counts(bad)
 

@@ -36,14 +36,17 @@ VOLUME_SCHEMA = "local_authority string, sales_volume_sep_2019 int, sales_volume
 
 
 def load_councils(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored council lists."""
     return read_table(spark, data_dir, "council_rows")
 
 
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored average-price lookup."""
     return read_table(spark, data_dir, "property_prices")
 
 
 def load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales-volume lookup."""
     return read_table(spark, data_dir, "sales_volumes")
 
 
@@ -53,6 +56,7 @@ def normalized_name(name: Column) -> Column:
 
 
 def council_type(list_name: Column) -> Column:
+    """The council type named by a list name (NULL for an unknown list)."""
     expr = None
     for key, label in COUNCIL_TYPES.items():
         expr = F.when(list_name == key, label) if expr is None else expr.when(list_name == key, label)
@@ -65,6 +69,7 @@ def tag_councils(councils: DataFrame) -> DataFrame:
 
 
 def council_union_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four council lists in one table, each row tagged with its council type."""
     return tag_councils(load_councils(spark, data_dir))
 
 
@@ -94,6 +99,7 @@ def enrich(tagged: DataFrame, prices: DataFrame, volumes: DataFrame, ignore_case
 
 
 def council_enrichment(spark: SparkSession, data_dir: str, ignore_case: bool = False) -> DataFrame:
+    """Tagged councils with prices and volumes, exact or case-blind matching."""
     return enrich(
         tag_councils(load_councils(spark, data_dir)),
         load_prices(spark, data_dir), load_volumes(spark, data_dir), ignore_case,
@@ -101,6 +107,7 @@ def council_enrichment(spark: SparkSession, data_dir: str, ignore_case: bool = F
 
 
 def council_enrichment_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrichment with names matched after trimming and lower-casing."""
     return council_enrichment(spark, data_dir, ignore_case=True)
 
 
@@ -150,6 +157,8 @@ def run_enrichment(spark: SparkSession, inputs: dict[str, str], out_path: str) -
 
 
 def council_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the lists and lookups as CSV, enrich from them and write the table; returns the
+    table as written."""
     base = work_dir(spark, "councils")
     inputs = land_council_csvs(
         load_councils(spark, data_dir), load_prices(spark, data_dir), load_volumes(spark, data_dir), base
@@ -189,6 +198,7 @@ def unmatched_councils(councils: DataFrame, prices: DataFrame, volumes: DataFram
 
 
 def councils_without_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Councils lacking an exact price or volume name, with near-miss flags."""
     return unmatched_councils(load_councils(spark, data_dir), load_prices(spark, data_dir), load_volumes(spark, data_dir))
 
 
@@ -231,6 +241,7 @@ def unmatched_lookup_rows(councils: DataFrame, prices: DataFrame, volumes: DataF
 
 
 def lookup_rows_without_council(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup rows matching no council, with a near-miss flag."""
     return unmatched_lookup_rows(load_councils(spark, data_dir), load_prices(spark, data_dir), load_volumes(spark, data_dir))
 
 
@@ -255,6 +266,7 @@ def county_summary(enriched: DataFrame) -> DataFrame:
 
 
 def county_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county: councils, priced rows, mean price and total volume."""
     return county_summary(council_enrichment(spark, data_dir))
 
 
@@ -274,6 +286,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 
 def enrichment_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the enriched council table."""
     return table_shape(council_enrichment(spark, data_dir))
 
 
@@ -302,6 +315,7 @@ def price_differences(prices: DataFrame) -> DataFrame:
 
 
 def price_difference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored percentage text against the change computed from the two prices."""
     return price_differences(load_prices(spark, data_dir))
 
 

@@ -19,10 +19,12 @@ from opsmetrics.sources import parquet_sink
 
 
 def load_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored name records."""
     return read_table(spark, data_dir, "name_records")
 
 
 def letters_only(names: DataFrame) -> DataFrame:
+    """Each record's id and its name with only ASCII letters kept."""
     return names.select("id", keep_letters(F.col("name")).alias("cleaned_name"))
 
 
@@ -35,6 +37,7 @@ KEEP_LETTERS_SQL = "SELECT id, regexp_replace(name, '[^A-Za-z]', '', 'g') AS cle
 
 
 def ascii_only(names: DataFrame) -> DataFrame:
+    """Each record's id and its name with non-ASCII code points removed."""
     return names.select("id", strip_non_ascii(F.col("name")).alias("ascii_name"))
 
 
@@ -60,6 +63,7 @@ def run_clean_and_dedup(spark: SparkSession, names: DataFrame, out_path: str) ->
 
 
 def clean_and_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean names and keep the lowest id per time label; writes and returns the table."""
     out = f"{work_dir(spark, 'names')}/deduplicated"
     return run_clean_and_dedup(spark, load_names(spark, data_dir), out)
 
@@ -77,6 +81,7 @@ def dropped_records(names: DataFrame) -> DataFrame:
 
 
 def dedup_dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the time-label deduplication drops, with the id kept instead."""
     return dropped_records(load_names(spark, data_dir))
 
 

@@ -37,18 +37,22 @@ PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trip records."""
     return read_table(spark, data_dir, "taxi_trips")
 
 
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored zone list."""
     return read_table(spark, data_dir, "taxi_zones")
 
 
 def trip_seconds() -> Column:
+    """Trip duration in whole epoch seconds (may be zero or negative)."""
     return seconds_between(F.col(PICKUP), F.col(DROPOFF))
 
 
 def trip_bucket() -> Column:
+    """Trip duration rounded to the nearest ten seconds, halves away from zero."""
     return duration_bucket(trip_seconds())
 
 
@@ -69,10 +73,12 @@ def zone_trip_counts(trips: DataFrame, zones: DataFrame, location_col: str) -> D
 
 
 def popular_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone id with its zone name, busiest first."""
     return zone_trip_counts(load_trips(spark, data_dir), load_zones(spark, data_dir), "pulocationid")
 
 
 def popular_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per drop-off zone id with its zone name, busiest first."""
     return zone_trip_counts(load_trips(spark, data_dir), load_zones(spark, data_dir), "dolocationid")
 
 
@@ -99,10 +105,12 @@ def hourly_trip_counts(trips: DataFrame, time_col: str) -> DataFrame:
 
 
 def peak_pickup_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per UTC pickup hour, busiest first."""
     return hourly_trip_counts(load_trips(spark, data_dir), PICKUP)
 
 
 def peak_dropoff_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per UTC drop-off hour, busiest first."""
     return hourly_trip_counts(load_trips(spark, data_dir), DROPOFF)
 
 
@@ -145,6 +153,7 @@ def duration_buckets(trips: DataFrame) -> DataFrame:
 
 
 def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per ten-second duration bucket, commonest first."""
     return duration_buckets(load_trips(spark, data_dir))
 
 
@@ -162,6 +171,7 @@ def duration_histogram(trips: DataFrame, n: int = 25) -> DataFrame:
 
 
 def duration_histogram_top25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 commonest duration buckets, numbered."""
     return duration_histogram(load_trips(spark, data_dir), 25)
 
 
@@ -190,18 +200,22 @@ def peak_hours_for_trips(trips: DataFrame, time_col: str, shortest: bool, k: int
 
 
 def peak_pickup_hour_short_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commonest pickup hour of the 20 shortest duration buckets."""
     return peak_hours_for_trips(load_trips(spark, data_dir), PICKUP, shortest=True)
 
 
 def peak_pickup_hour_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commonest pickup hour of the 20 longest duration buckets."""
     return peak_hours_for_trips(load_trips(spark, data_dir), PICKUP, shortest=False)
 
 
 def peak_dropoff_hour_short_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commonest drop-off hour of the 20 shortest duration buckets."""
     return peak_hours_for_trips(load_trips(spark, data_dir), DROPOFF, shortest=True)
 
 
 def peak_dropoff_hour_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commonest drop-off hour of the 20 longest duration buckets."""
     return peak_hours_for_trips(load_trips(spark, data_dir), DROPOFF, shortest=False)
 
 
@@ -241,6 +255,7 @@ def bucket_peak_hours(trips: DataFrame) -> DataFrame:
 
 
 def peak_hours_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every duration bucket with its trips and commonest pickup and drop-off hours."""
     return bucket_peak_hours(load_trips(spark, data_dir))
 
 
@@ -270,6 +285,7 @@ def duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def trip_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone: trips and approximate median and 90th percentile duration."""
     return duration_quantiles(load_trips(spark, data_dir))
 
 
@@ -292,6 +308,7 @@ def zone_pair_flows(trips: DataFrame, zones: DataFrame, k: int = 100) -> DataFra
 
 
 def zone_pair_flows_top100(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 busiest zone pairs with both zone names."""
     return zone_pair_flows(load_trips(spark, data_dir), load_zones(spark, data_dir), 100)
 
 
@@ -326,6 +343,7 @@ def borough_hourly(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def borough_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean duration per pickup borough and UTC hour."""
     return borough_hourly(load_trips(spark, data_dir), load_zones(spark, data_dir))
 
 
@@ -348,6 +366,7 @@ def zone_daily_revenue(trips: DataFrame) -> DataFrame:
 
 
 def pickup_zone_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fares and revenue per pickup zone and UTC day."""
     return zone_daily_revenue(load_trips(spark, data_dir))
 
 
@@ -507,6 +526,8 @@ def run_trip_job(spark: SparkSession, trips_path: str, zones_path: str, out_path
 
 
 def trip_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the zone list as CSV, compute every trip report from one read and write each;
+    returns the written reports."""
     base = work_dir(spark, "trip_job")
     csv_sink(load_zones(spark, data_dir), f"{base}/zones", single_file=True)
     trips_path = f"{data_dir}/taxi_trips.parquet"
@@ -636,6 +657,7 @@ def quarantine_summary(bad: DataFrame) -> DataFrame:
 
 
 def trip_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined trips per UTC pickup day and reason, with each reason's share."""
     _clean, bad = quarantine_trips(load_trips(spark, data_dir), load_zones(spark, data_dir))
     return quarantine_summary(bad)
 
