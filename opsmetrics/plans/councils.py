@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from opsmetrics.operators import tag_union
 from opsmetrics.runtime import read_table, use_utc, work_dir
 from opsmetrics.sources import csv_scan, csv_sink, parquet_sink
+from opsmetrics.sources.files import NULL_TEXT
 
 # Council type named by each list.
 COUNCIL_TYPES = {
@@ -134,7 +135,7 @@ def land_council_csvs(councils: DataFrame, prices: DataFrame, volumes: DataFrame
     Returns the path of each input."""
     (
         councils.write.mode("overwrite").partitionBy("list_name")
-        .option("header", True).option("nullValue", "").option("emptyValue", '""')
+        .option("header", True).option("nullValue", NULL_TEXT).option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(f"{base}/lists")
     )

@@ -462,13 +462,7 @@ def zone_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     type inference; literal ``NA``/``N/A``/``Unknown`` stay text."""
     use_utc(spark)
     path = f"{work_dir(spark, 'zone_csv')}/zones"
-    zones = load_zones(spark, data_dir)
-    (
-        zones.coalesce(1).write.mode("overwrite")
-        .option("header", True).option("quoteAll", True)
-        .option("nullValue", "").option("emptyValue", '""')
-        .csv(path)
-    )
+    csv_sink(load_zones(spark, data_dir), path, single_file=True, quote_all=True)
     return csv_scan(spark, path, infer=True).select("locationid", "borough", "zone", "service_zone")
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 Schema = StructType | str
+# How NULL is written to CSV, as in Hive and MySQL exports.
+NULL_TEXT = "\\N"
 
 
 def csv_scan(
@@ -28,22 +30,24 @@ def csv_scan(
         reader = reader.schema(schema).option("enforceSchema", False)
     elif infer:
         reader = reader.option("inferSchema", True)
-    # Literal texts such as NA or N/A must stay text: only the empty unquoted
-    # field is NULL.
-    reader = reader.option("nullValue", "").option("emptyValue", "")
+    # NULL is written as \N; an empty unquoted field also reads as NULL, a
+    # quoted empty field as the empty string, and literal texts such as NA or
+    # N/A stay text.
+    reader = reader.option("nullValue", NULL_TEXT).option("emptyValue", "")
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
+def csv_sink(df: DataFrame, path: str, single_file: bool = False, quote_all: bool = False) -> None:
     """Replace ``path`` with CSV files that carry a header line. NULL is
-    written as an empty unquoted field and the empty string as ``""``, so both
-    survive a round trip."""
+    written as ``NULL_TEXT`` and the empty string as ``""``, so both survive a round
+    trip; surrounding spaces are kept."""
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
         .option("header", True)
-        .option("nullValue", "")
+        .option("quoteAll", quote_all)
+        .option("nullValue", NULL_TEXT)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
