@@ -839,3 +839,45 @@ def consent_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 CONSENT_QUARANTINE_SUMMARY_SQL = f"""
 SELECT datehour, reason, count(*)::BIGINT AS rows FROM ({CONSENT_EVENT_QUARANTINE_SQL}) GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------------------
+# Daily rollup from hourly partial aggregates
+# ---------------------------------------------------------------------------
+
+SKETCH_LG_K = 14
+
+
+def hourly_partials(kept: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per (datehour, domain, country): the six consent counts plus a
+    mergeable HyperLogLog sketch of the group's users. Counts add up across
+    hours exactly; sketches merge, so days, weeks or any set of hours can be
+    rolled up without rereading events."""
+    has_consent = parse_consent_token(F.col("token")).has_consent
+    typ = F.col("type")
+    aggs = []
+    for kind, name in ((PAGEVIEW, "pageviews"), (CONSENT_ASKED, "consents_asked"), (CONSENT_GIVEN, "consents_given")):
+        aggs += [F.count_if(typ == kind).alias(name), F.count_if((typ == kind) & has_consent).alias(f"{name}_with_consent")]
+    return kept.groupBy("datehour", "domain", "country").agg(
+        *aggs, F.hll_sketch_agg(F.col("user_id"), lg_k).alias("users_sketch")
+    )
+
+
+def daily_rollup(partials: DataFrame) -> DataFrame:
+    """Per (UTC day, domain, country): summed counts, estimated distinct users
+    from the merged hourly sketches, and pageviews per estimated user."""
+    counts = [c for c in METRIC_COLUMNS[3:-1]]
+    daily = partials.groupBy(
+        utc_date(datehour_start(F.col("datehour"))).alias("day"), "domain", "country"
+    ).agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("users"),
+    )
+    per_user = F.when(F.col("users") > 0, F.round(F.col("pageviews") / F.col("users"), 2))
+    return daily.withColumn("avg_pageviews_per_user", per_user)
+
+
+def consent_metrics_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily consent metrics per domain and country, rolled up from hourly
+    partial aggregates with merged user sketches."""
+    return daily_rollup(hourly_partials(kept_events(load_events(spark, data_dir))))

@@ -105,3 +105,24 @@ def test_metrics_do_not_depend_on_input_partitioning(spark, data_dir):
     c = C.hourly_consent_metrics(C.kept_events(events.repartition(3)))
     rows = [sorted(spark_rows(x)[1], key=str) for x in (a, b, c)]
     assert rows[0] == rows[1] == rows[2]
+
+
+def test_daily_rollup_counts_exact_users_within_bounds(spark, data_dir):
+    from tests.oracle import duck_rows
+
+    _, exact = duck_rows(
+        f"""WITH {C.KEPT_EVENTS_SQL}
+        SELECT CAST(strptime(datehour, '%Y-%m-%d-%H') AS DATE), domain, country,
+               count(*) FILTER (WHERE type = 'pageview'),
+               count(*) FILTER (WHERE type = 'consent.given' AND {C.HAS_CONSENT_SQL}),
+               count(DISTINCT user_id)
+        FROM kept GROUP BY 1, 2, 3""", data_dir)
+    got = {(r.day, r.domain, r.country): r for r in C.consent_metrics_daily_rollup(spark, data_dir).collect()}
+    assert set(got) == {row[:3] for row in exact}
+    for day, domain, country, pageviews, given_ok, users in exact:
+        r = got[(day, domain, country)]
+        assert (r.pageviews, r.consents_given_with_consent) == (pageviews, given_ok)
+        if users <= 50:
+            assert r.users == users
+        else:
+            assert abs(r.users - users) <= max(1, 0.05 * users)
