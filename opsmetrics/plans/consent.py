@@ -739,7 +739,12 @@ def hour_range_events(spark: SparkSession, table_path: str, first: str, last: st
 def consent_events_hour_range(
     spark: SparkSession, data_dir: str, first: str = "2024-03-06-00", last: str = "2024-03-06-23"
 ) -> DataFrame:
-    """One day's hour directories of the raw events, user struct flattened."""
+    """One day's hour directories of the raw events, user struct flattened.
+
+    The stored table is first laid out in ``datehour=...`` directories (the
+    form raw events arrive in); the read then lists only the directories of
+    the requested hours. Where events already sit in hour directories, call
+    ``hour_range_events`` on that folder directly."""
     path = f"{work_dir(spark, 'consent_hours')}/events"
     parquet_sink(load_events(spark, data_dir), path, partition_by=["datehour"])
     return hour_range_events(spark, path, first, last)
