@@ -2,7 +2,14 @@
 inside whole-stage code generation); none is a Python UDF."""
 
 from opsmetrics.functions.consent import ConsentToken, parse_consent_token
-from opsmetrics.functions.numeric import duration_bucket, ratio_half_up, round_half_even, round_half_up, typed
+from opsmetrics.functions.numeric import (
+    duration_bucket,
+    money_sum,
+    ratio_half_up,
+    round_half_even,
+    round_half_up,
+    typed,
+)
 from opsmetrics.functions.text import keep_letters, strip_non_ascii
 from opsmetrics.functions.timefn import (
     datehour_key,
@@ -23,6 +30,7 @@ __all__ = [
     "ConsentToken",
     "parse_consent_token",
     "duration_bucket",
+    "money_sum",
     "ratio_half_up",
     "round_half_even",
     "round_half_up",

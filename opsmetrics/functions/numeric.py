@@ -39,3 +39,14 @@ def typed(col: Column, type_name: str) -> Column:
     """Cast text or numbers to ``type_name``; values that do not convert
     become NULL instead of failing the job under ANSI mode."""
     return col.try_cast(type_name)
+
+
+# Money is summed as a decimal with this many places: exact for amounts given
+# in cents (or finer, down to this scale) and independent of summation order.
+MONEY_SCALE = 6
+
+
+def money_sum(col: Column) -> Column:
+    """Sum of amounts as an exact decimal, returned as double; the result does
+    not depend on how rows are partitioned or ordered. NULL when all are NULL."""
+    return F.sum(col.cast(f"decimal(38,{MONEY_SCALE})")).cast("double")

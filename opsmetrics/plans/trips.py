@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsmetrics.functions import duration_bucket, seconds_between, utc_date, utc_hour
+from opsmetrics.functions import duration_bucket, money_sum, seconds_between, utc_date, utc_hour
 from opsmetrics.operators import approx_quantiles, mode_by, top_k
 from opsmetrics.runtime import checkpoint_root, read_table, use_utc, work_dir
 from opsmetrics.sources import csv_scan, csv_sink, parquet_sink
@@ -360,8 +360,8 @@ def zone_daily_revenue(trips: DataFrame) -> DataFrame:
     """Trips, fares and total revenue per pickup zone and UTC day."""
     return trips.groupBy("pulocationid", utc_date(F.col(PICKUP)).alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum("fare_amount").alias("fare"),
-        F.sum("total_amount").alias("revenue"),
+        money_sum(F.col("fare_amount")).alias("fare"),
+        money_sum(F.col("total_amount")).alias("revenue"),
     )
 
 
@@ -372,7 +372,7 @@ def pickup_zone_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PICKUP_ZONE_DAILY_REVENUE_SQL = f"""
 SELECT pulocationid, CAST({PICKUP} AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS trips,
-       sum(fare_amount)::DOUBLE AS fare, sum(total_amount)::DOUBLE AS revenue
+       sum(fare_amount::DECIMAL(38,6))::DOUBLE AS fare, sum(total_amount::DECIMAL(38,6))::DOUBLE AS revenue
 FROM taxi_trips GROUP BY 1, 2
 """
 
