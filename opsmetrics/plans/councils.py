@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsmetrics.functions import money_sum
 from opsmetrics.operators import tag_union
 from opsmetrics.runtime import read_table, use_utc, work_dir
 from opsmetrics.sources import csv_scan, csv_sink, parquet_sink
@@ -261,7 +262,7 @@ def county_summary(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("county").agg(
         F.count_distinct("council").alias("councils"),
         F.count("avg_price_nov_2019").alias("priced"),
-        F.avg("avg_price_nov_2019").alias("mean_price"),
+        (money_sum(F.col("avg_price_nov_2019")) / F.count("avg_price_nov_2019")).alias("mean_price"),
         F.sum("sales_volume_sep_2019").cast("long").alias("total_volume"),
     )
 
@@ -274,7 +275,7 @@ def county_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTY_PRICE_SUMMARY_SQL = f"""
 WITH e AS ({COUNCIL_ENRICHMENT_SQL})
 SELECT county, count(DISTINCT council)::BIGINT AS councils, count(avg_price_nov_2019)::BIGINT AS priced,
-       avg(avg_price_nov_2019)::DOUBLE AS mean_price, sum(sales_volume_sep_2019)::BIGINT AS total_volume
+       (sum(avg_price_nov_2019::DECIMAL(38,6))::DOUBLE / count(avg_price_nov_2019)) AS mean_price, sum(sales_volume_sep_2019)::BIGINT AS total_volume
 FROM e GROUP BY county
 """
 
