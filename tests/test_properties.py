@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from opsmetrics.functions import duration_bucket
 from opsmetrics.operators import keep_first, running_total, sessionize_by_gap, with_neighbours
 
+def bag(df):
+    """Rows as a sorted list; NULLs sort first."""
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is not None, 0 if v is None else v) for v in r))
+
+
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 rows_st = st.lists(
     st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 20_000), st.integers(-3, 3)),
@@ -28,7 +33,7 @@ def test_neighbours_equal_plain_window(spark, rows, width):
     w = Window.partitionBy("k").orderBy(F.col("t").asc(), F.col("v").desc())
     want = df.select("k", "t", "v", F.lag("t").over(w).alias("pt"), F.lag("v").over(w).alias("pv"), F.lead("t").over(w).alias("nt"))
     # Rows tying on (t, v) are interchangeable; compare as bags.
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert bag(got) == bag(want)
 
 
 @SETTINGS
@@ -40,11 +45,11 @@ def test_running_total_equals_plain_window(spark, rows, width):
     got = running_total(df, ["k"], "c", [("t", True), ("i", True)], {"s": F.col("v")}).select("i", "s")
     w = Window.partitionBy("k").orderBy("t", "i").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("i", F.sum("v").over(w).alias("s"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert bag(got) == bag(want)
     peers = running_total(df, ["k"], "c", [("t", True)], {"s": F.col("v")}, peers=True).select("i", "s")
     wr = Window.partitionBy("k").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
     want_peers = df.select("i", F.sum("v").over(wr).alias("s"))
-    assert sorted(map(tuple, peers.collect())) == sorted(map(tuple, want_peers.collect()))
+    assert bag(peers) == bag(want_peers)
 
 
 @SETTINGS
