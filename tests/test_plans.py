@@ -47,3 +47,21 @@ def test_hour_range_prunes_directories(spark, data_root):
     plan = plan_of(df)
     filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan).group(1)
     assert "datehour" in filters and "2024-03-06-00" in filters and "2024-03-06-23" in filters
+
+
+def test_dedup_reduces_before_the_shuffle(spark, data_root):
+    plan = plan_of(consent.kept_events(consent.load_events(spark, f"{data_root}/sf0.001")))
+    partial = plan.find("WindowGroupLimit")
+    assert partial != -1 and "Partial" in plan
+    # The partial limit sits below (is printed after) the exchange on id.
+    assert plan.rfind("Partial") > plan.find("Exchange hashpartitioning(id")
+
+
+def test_sequences_window_by_key_and_chunk(spark, data_root):
+    plan = plan_of(stock.transaction_gaps(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"Exchange hashpartitioning\(pos_id#\d+, _chunk#\d+L?, \d+\)", plan)
+
+
+def test_zone_list_is_broadcast_not_shuffled(spark, data_root):
+    plan = plan_of(trips.popular_pickup_zones(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
