@@ -106,10 +106,17 @@ def read_raw_events(spark: SparkSession, raw_path: str) -> DataFrame:
     return json_scan(spark, raw_path, EVENT_SCHEMA)
 
 
+def by_hour_layout(events: DataFrame) -> DataFrame:
+    """Arrange rows for an hour-partitioned write: range-partitioned by
+    (datehour, id), so each task writes a contiguous run of hours (few files
+    per hour directory) and a busy hour is split across tasks by id."""
+    return events.repartitionByRange("datehour", "id")
+
+
 def land_raw_events(events: DataFrame, raw_path: str) -> None:
     """Write events as JSON Lines in ``datehour=...`` directories, the layout
     the raw-event jobs consume."""
-    json_sink(events, raw_path, partition_by=["datehour"])
+    json_sink(by_hour_layout(events), raw_path, partition_by=["datehour"])
 
 
 # ---------------------------------------------------------------------------
@@ -707,7 +714,7 @@ def compact_events(kept: DataFrame) -> DataFrame:
 def write_compacted(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:
     """Deduplicate and type ``events`` and write them as Parquet partitioned
     by ``datehour``, replacing only the hours present in ``events``."""
-    compacted = compact_events(kept_events(events))
+    compacted = by_hour_layout(compact_events(kept_events(events)))
     parquet_sink(compacted, table_path, partition_by=["datehour"], dynamic=True)
     return spark.read.schema(COMPACTED_SCHEMA).parquet(table_path).select(*COMPACTED_COLUMNS)
 
@@ -746,7 +753,7 @@ def consent_events_hour_range(
     the requested hours. Where events already sit in hour directories, call
     ``hour_range_events`` on that folder directly."""
     path = f"{work_dir(spark, 'consent_hours')}/events"
-    parquet_sink(load_events(spark, data_dir), path, partition_by=["datehour"])
+    parquet_sink(by_hour_layout(load_events(spark, data_dir)), path, partition_by=["datehour"])
     return hour_range_events(spark, path, first, last)
 
 
@@ -806,7 +813,7 @@ def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_
         affected = stored.join(touched, "datehour", "left_semi").select(*FLAT_COLUMNS).unionByName(fresh)
     metrics = hourly_consent_metrics(affected)
     parquet_sink(metrics, metrics_path, partition_by=["datehour"], dynamic=True)
-    fresh.write.mode("append").partitionBy("datehour").parquet(store_path)
+    by_hour_layout(fresh).write.mode("append").partitionBy("datehour").parquet(store_path)
     return added
 
 
