@@ -19,7 +19,7 @@ stored table (named ``consent_events``); the tests compare both.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.functions import parse_consent_token, parse_utc_datetime, ratio_half_up, utc_date
@@ -893,3 +893,55 @@ def consent_metrics_daily_rollup(spark: SparkSession, data_dir: str) -> DataFram
     """Daily consent metrics per domain and country, rolled up from hourly
     partial aggregates with merged user sketches."""
     return daily_rollup(hourly_partials(kept_events(load_events(spark, data_dir))))
+
+
+# ---------------------------------------------------------------------------
+# Token shapes per hour
+# ---------------------------------------------------------------------------
+
+def token_shape(token: Column) -> Column:
+    """Shape of a consent token: ``missing`` (NULL), ``empty`` (''),
+    ``invalid`` (not a JSON object: truncated, ``null``, other text),
+    ``no_purpose_list`` (an object whose ``purposes.enabled`` is absent or not
+    a list) or ``complete``."""
+    tok = parse_consent_token(token)
+    listed = F.json_array_length(tok.purposes_json).isNotNull()
+    return (
+        F.when(token.isNull(), "missing")
+        .when(token == "", "empty")
+        .when(~tok.is_object, "invalid")
+        .when(~F.coalesce(listed, F.lit(False)), "no_purpose_list")
+        .otherwise("complete")
+    )
+
+
+def token_shapes_by_hour(events: DataFrame) -> DataFrame:
+    """Raw rows per hour directory and token shape, with each shape's share
+    of the hour: a monitor for collectors that start sending a new form."""
+    counts = events.groupBy("datehour", token_shape(F.col("user.token")).alias("shape")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("datehour")))
+
+
+def consent_token_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event rows per hour directory and consent-token shape."""
+    return token_shapes_by_hour(load_events(spark, data_dir))
+
+
+CONSENT_TOKEN_SHAPES_SQL = """
+WITH t AS (
+  SELECT datehour, struct_extract("user", 'token') AS token,
+         CASE WHEN json_valid(struct_extract("user", 'token')) THEN struct_extract("user", 'token') END AS tj
+  FROM consent_events),
+s AS (
+  SELECT datehour,
+         CASE WHEN token IS NULL THEN 'missing'
+              WHEN token = '' THEN 'empty'
+              WHEN coalesce(json_type(tj) <> 'OBJECT', true) THEN 'invalid'
+              WHEN coalesce(json_type(tj, '$.purposes.enabled') <> 'ARRAY', true) THEN 'no_purpose_list'
+              ELSE 'complete' END AS shape
+  FROM t),
+c AS (SELECT datehour, shape, count(*)::BIGINT AS rows FROM s GROUP BY 1, 2)
+SELECT datehour, shape, rows, rows::DOUBLE / sum(rows) OVER (PARTITION BY datehour) AS share FROM c
+"""

@@ -22,6 +22,7 @@ CASES = [
     (C.consent_events_hour_range, C.CONSENT_EVENTS_HOUR_RANGE_SQL),
     (C.consent_metrics_incremental, C.CONSENT_METRICS_SQL),
     (C.consent_quarantine_summary, C.CONSENT_QUARANTINE_SUMMARY_SQL),
+    (C.consent_token_shapes, C.CONSENT_TOKEN_SHAPES_SQL),
 ]
 
 
