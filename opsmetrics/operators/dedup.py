@@ -18,10 +18,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 ColumnLike = str | Column
 
 
+def _orderable(t: DataType) -> bool:
+    """Whether Spark can sort by a column of this type (maps cannot)."""
+    if isinstance(t, MapType):
+        return False
+    if isinstance(t, ArrayType):
+        return _orderable(t.elementType)
+    if isinstance(t, StructType):
+        return all(_orderable(f.dataType) for f in t.fields)
+    return t.typeName() not in ("variant",)
+
+
 def keep_first(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,7 +50,11 @@ def keep_first(
     if not count_col:
         ordering = [(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in order]
         named = {c for c in order if isinstance(c, str)}
-        ordering += [F.col(c).asc_nulls_first() for c in df.columns if c not in keys and c not in named]
+        ordering += [
+            F.col(f.name).asc_nulls_first()
+            for f in df.schema.fields
+            if f.name not in keys and f.name not in named and _orderable(f.dataType)
+        ]
         w = Window.partitionBy(*keys).orderBy(*ordering)
         return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
     payload = [c for c in df.columns if c not in keys]

@@ -102,3 +102,9 @@ def test_session_gap_boundary_is_inclusive(spark):
     df = spark.createDataFrame([("u", base), ("u", base + 1800), ("u", base + 3601)], "k string, t long")
     got = sorted((r.session_start - base, r.events) for r in sessionize_by_gap(df, ["k"], F.col("t"), 1800).collect())
     assert got == [(0, 2), (3601, 1)]
+
+
+def test_keep_first_ignores_unorderable_tie_breakers(spark):
+    df = spark.sql("SELECT 'a' AS k, 1 AS t, map('x', 1) AS m UNION ALL SELECT 'a', 0, map('y', 2)")
+    got = keep_first(df, ["k"], ["t"]).collect()
+    assert [(r.k, r.t, dict(r.m)) for r in got] == [("a", 0, {"y": 2})]
