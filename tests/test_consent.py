@@ -127,3 +127,13 @@ def test_daily_rollup_counts_exact_users_within_bounds(spark, data_dir):
             assert r.users == users
         else:
             assert abs(r.users - users) <= max(1, 0.05 * users)
+
+
+def test_metrics_job_replaces_previous_table(spark, data_dir):
+    from opsmetrics.runtime import work_dir
+
+    base = work_dir(spark, "replace-test")
+    C.land_raw_events(C.load_events(spark, data_dir), f"{base}/raw")
+    first = C.run_consent_metrics(spark, f"{base}/raw", f"{base}/metrics").count()
+    again = C.run_consent_metrics(spark, f"{base}/raw", f"{base}/metrics").count()
+    assert first == again > 0
