@@ -137,3 +137,21 @@ def test_metrics_job_replaces_previous_table(spark, data_dir):
     first = C.run_consent_metrics(spark, f"{base}/raw", f"{base}/metrics").count()
     again = C.run_consent_metrics(spark, f"{base}/raw", f"{base}/metrics").count()
     assert first == again > 0
+
+
+def test_compaction_replaces_only_hours_in_the_input(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from opsmetrics.runtime import work_dir
+
+    path = f"{work_dir(spark, 'compaction-test')}/events"
+    events = C.load_events(spark, data_dir)
+    full = C.write_compacted(spark, events, path)
+    per_hour = {r.datehour: r["count"] for r in full.groupBy("datehour").count().collect()}
+    hour = sorted(per_hour)[len(per_hour) // 2]
+    # Re-deliver only part of one hour: that hour is replaced, the others kept.
+    part = events.where((F.col("datehour") == hour) & (F.col("type") == "pageview"))
+    after = C.write_compacted(spark, part, path)
+    got = {r.datehour: r["count"] for r in after.groupBy("datehour").count().collect()}
+    assert got[hour] == C.kept_events(part).count()
+    assert {h: n for h, n in got.items() if h != hour} == {h: n for h, n in per_hour.items() if h != hour}
