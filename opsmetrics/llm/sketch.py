@@ -20,7 +20,7 @@ ROWS = 3
 #: Cells in each row of a document's stored fingerprint.
 WIDTH = 4
 #: Passes over a subtracted table before it counts as failed.
-PASSES = 7
+PASSES = 12
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -43,23 +43,27 @@ def _added(digests: DataFrame, keys: list[str], width: Column) -> DataFrame:
     )
 
 
-def _peeled(table: DataFrame, keys: list[str]) -> DataFrame:
-    """One pass: digests that stand alone in a cell are counted and taken out of all their cells."""
-    alone = (F.abs("n") == 1) & (F.hash("digest") == F.col("check"))
+def _peeled(table: DataFrame, keys: list[str], row: int) -> DataFrame:
+    """One pass over one row of the table: digests that stand alone in a cell leave all their cells.
 
-    def entry(cell: Column, n: Column, found: Column, taken: bool) -> Column:
-        return F.struct(cell.alias("cell"), n.alias("n"), F.col("digest"), F.col("check"), found.alias("found"), F.lit(taken).alias("taken"))
-
-    own = entry(F.col("cell"), F.col("n"), F.col("found"), False)
-    # The copy for the first row counts the digest.
-    out = [entry(cell, -F.col("n"), F.lit(int(not row)).cast("long"), True) for row, cell in enumerate(_cells(F.col("digest"), F.col("width")))]
-    entries = table.select(*keys, F.explode(F.when(alone, F.array(own, *out)).otherwise(F.array(own))).alias("e")).select(*keys, "e.*")
-    # A digest can stand alone in several cells at once, but is taken out once.
-    once = entries.groupBy(*keys, "cell", "taken", "digest", "check").agg(F.min("n").alias("n"), F.max("found").alias("found"))
-    left = once.groupBy(*keys, "cell").agg(
-        F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"), F.sum("found").alias("found")
+    A digest has one cell in a row, so it is taken out once. What was found is
+    counted in an extra cell, number -1.
+    """
+    own_row = F.floor(F.col("cell") / F.col("width")) == row
+    alone = own_row & (F.abs("n") == 1) & (F.hash("digest") == F.col("check"))
+
+    def entry(cell: Column, n: Column, digest: Column, check: Column, found: Column) -> Column:
+        return F.struct(cell.alias("cell"), n.alias("n"), digest.alias("digest"), check.alias("check"), found.alias("found"))
+
+    kept = entry(*map(F.col, ("cell", "n", "digest", "check", "found")))
+    cells = _cells(F.col("digest"), F.col("width"))
+    taken = [entry(cells[r], -F.col("n"), F.col("digest"), F.col("check"), F.lit(0)) for r in range(ROWS) if r != row]
+    counted = entry(F.lit(-1), F.lit(0).cast("long"), F.lit(0).cast("long"), F.lit(0), F.lit(1))
+    entries = table.select(*keys, F.explode(F.when(alone, F.array(*taken, counted)).otherwise(F.array(kept))).alias("e")).select(*keys, "e.*")
+    left = entries.groupBy(*keys, "cell").agg(
+        F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"), F.sum("found").cast("int").alias("found")
     )
-    return left.where("n <> 0 or digest <> 0 or found > 0")
+    return left.where("n <> 0 or digest <> 0 or cell = -1")
 
 
 def count_differences(pairs: DataFrame) -> DataFrame:
@@ -77,8 +81,8 @@ def count_differences(pairs: DataFrame) -> DataFrame:
         width = F.ceil(F.col("size") * F.lit(factor / ROWS)).cast("int") + 2
         signed = F.concat(_signed("a", 1), _signed("b", -1))
         digests = open_pairs.repartition("doc_id").select("doc_id", "pair", width.alias("width"), F.explode(signed).alias("d")).select(*keys, "d.*")
-        table = _added(digests, keys, F.col("width")).where("n <> 0 or digest <> 0").withColumn("found", F.lit(0).cast("long"))
-        table = reduce(lambda t, _: _peeled(t, keys), range(PASSES), table)
+        table = _added(digests, keys, F.col("width")).where("n <> 0 or digest <> 0").withColumn("found", F.lit(0))
+        table = reduce(lambda t, i: _peeled(t, keys, i % ROWS), range(PASSES), table)
         stuck = F.bool_or((F.col("n") != 0) | (F.col("digest") != 0))
         counted = stored(table.groupBy("doc_id", "pair").agg(F.sum("found").alias("differences"), stuck.alias("stuck")), "differences")
         done.append(counted.where(~F.col("stuck")).drop("stuck"))
