@@ -24,8 +24,12 @@ PASSES = 12
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct paragraphs of ``text``: its lines, cut at sentence ends."""
-    parts = F.split(F.coalesce(text, F.lit("")), r"(?<=[.!?])\s+|\s*\n\s*")
+    """Digests of the distinct paragraphs of ``text``: its lines, the long ones cut.
+
+    Lines are cut after sentences that end in a letter from a to m, a rule that sees
+    only the text around the cut, so both versions of a line are cut alike.
+    """
+    parts = F.split(F.coalesce(text, F.lit("")), r"(?<=[a-m][.!?])\s+|\s*\n\s*")
     return F.array_distinct(F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
 
 
@@ -66,30 +70,43 @@ def _peeled(table: DataFrame, keys: list[str], row: int) -> DataFrame:
     return left.where("n <> 0 or digest <> 0 or cell = -1")
 
 
-def count_differences(pairs: DataFrame) -> DataFrame:
-    """``(doc_id, pair, differences)`` for ``pairs (doc_id, pair, size, a, b)``: digests in only one of two sets.
+def _dealt(df: DataFrame) -> DataFrame:
+    """``df`` by document, in parts small enough for the many cells that each row becomes."""
+    return df.repartition(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+
+
+def count_differences(digested: DataFrame, name: str, others: list[str]) -> DataFrame:
+    """``(doc_id, pair, differences)``: how many digests only one of two sets holds.
 
-    ``size`` is the number of digests in both. The first tables have two cells for
+    ``digested`` has doc_id and arrays of distinct digests; the one called ``name``
+    is compared with each of ``others``, which ``pair`` names. The first tables have two cells for
     each; pairs whose peeling gets stuck are tried again with twice as many, until
     none is left. All passes of a try work on one document's cells in place, so the
     digests are shuffled once a try.
     """
     done: list[DataFrame] = []
     keys, factor = ["doc_id", "pair", "width"], 2
-    open_pairs = pairs
+    rows = digested.select("doc_id", name, *others, F.array(*map(F.lit, others)).alias("open"))
     while True:
-        width = F.ceil(F.col("size") * F.lit(factor / ROWS)).cast("int") + 2
+        sides = F.array(*[F.struct(F.lit(o).alias("pair"), F.col(o).alias("b")) for o in others])
+        open_pairs = (
+            _dealt(rows)
+            .select("doc_id", F.col(name).alias("a"), "open", F.explode(sides).alias("side"))
+            .select("doc_id", "a", "open", "side.*")
+            .where(F.array_contains("open", F.col("pair")))
+        )
+        width = F.ceil((F.size("a") + F.size("b")) * F.lit(factor / ROWS)).cast("int") + 2
         signed = F.concat(_signed("a", 1), _signed("b", -1))
-        digests = open_pairs.repartition("doc_id").select("doc_id", "pair", width.alias("width"), F.explode(signed).alias("d")).select(*keys, "d.*")
+        digests = open_pairs.select("doc_id", "pair", width.alias("width"), F.explode(signed).alias("d")).select(*keys, "d.*")
         table = _added(digests, keys, F.col("width")).where("n <> 0 or digest <> 0").withColumn("found", F.lit(0))
         table = reduce(lambda t, i: _peeled(t, keys, i % ROWS), range(PASSES), table)
         stuck = F.bool_or((F.col("n") != 0) | (F.col("digest") != 0))
         counted = stored(table.groupBy("doc_id", "pair").agg(F.sum("found").alias("differences"), stuck.alias("stuck")), "differences")
         done.append(counted.where(~F.col("stuck")).drop("stuck"))
-        stuck = counted.where("stuck").select("doc_id", "pair")
-        if stuck.isEmpty():
+        again = stored(counted.where("stuck").groupBy("doc_id").agg(F.collect_list("pair").alias("open")), "stuck")
+        if again.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        open_pairs, factor = pairs.join(stuck, ["doc_id", "pair"], "left_semi"), factor * 2
+        rows, factor = digested.select("doc_id", name, *others).join(again, "doc_id"), factor * 2
 
 
 def _signed(side: str, sign: int) -> Column:
@@ -99,7 +116,7 @@ def _signed(side: str, sign: int) -> Column:
 def fingerprints(digested: DataFrame, names: list[str]) -> DataFrame:
     """``digested`` reduced to doc_id and, for each digest array in ``names``, its fingerprint as a string."""
     versions = F.concat(*map(_named, names))
-    digests = digested.repartition("doc_id").select("doc_id", F.explode(versions).alias("d")).select("doc_id", "d.*")
+    digests = _dealt(digested.select("doc_id", *names)).select("doc_id", F.explode(versions).alias("d")).select("doc_id", "d.*")
     cells = _added(digests, ["doc_id", "version"], F.lit(WIDTH))
     text = F.concat_ws(":", "cell", "n", F.hex("digest"), F.hex("check"))
     by_version = [F.array_join(F.array_sort(F.collect_list(F.when(F.col("version") == n, text))), " ").alias(n) for n in names]
@@ -119,23 +136,20 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     either, 1 for two texts without any. NULL texts count as empty, whose
     fingerprint is the empty string. doc_id must be unique and not NULL.
     """
-    digested = stored(
-        versions.select(
-            "doc_id",
-            F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
-            F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-            paragraph_digests(F.col("text")).alias("own"),
-            paragraph_digests(F.col("edited")).alias("new"),
-            paragraph_digests(F.col("next_text")).alias("next"),
-        ),
-        "digests",
+    arrays = {"own": "text", "new": "edited", "next": "next_text"}
+    texts = versions.select(
+        "doc_id",
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
+        *[paragraph_digests(F.col(column)).alias(name) for name, column in arrays.items()],
+    )
+    digested = stored(texts.withColumns({f"{name}_size": F.size(name) for name in arrays}), "digests")
+    found = count_differences(digested, "own", ["new", "next"]).groupBy("doc_id").agg(
+        *[F.max(F.when(F.col("pair") == n, F.col("differences"))).alias(f"{n}_differences") for n in ("new", "next")]
     )
-    others = F.explode(F.array(*[F.struct(F.lit(n).alias("pair"), (F.size("own") + F.size(n)).alias("size"), F.col(n).alias("b")) for n in ("new", "next")]))
-    pairs = digested.select("doc_id", F.col("own").alias("a"), others.alias("o")).select("doc_id", "a", "o.*")
-    found = count_differences(pairs).groupBy("doc_id").agg(*[F.max(F.when(F.col("pair") == n, F.col("differences"))).alias(f"{n}_differences") for n in ("new", "next")])
 
     def likeness(name: str) -> Column:
-        size, differences = F.size("own") + F.size(name), F.coalesce(f"{name}_differences", F.lit(0))
+        size, differences = F.col("own_size") + F.col(f"{name}_size"), F.coalesce(f"{name}_differences", F.lit(0))
         return F.when(size == 0, F.lit(1.0)).otherwise((size - differences) / (size + differences))
 
     prints = fingerprints(digested, ["own", "new"]).withColumnsRenamed({"own": "fingerprint", "new": "edited_fingerprint"})
