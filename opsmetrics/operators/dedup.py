@@ -23,14 +23,14 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 ColumnLike = str | Column
 
 
-def _orderable(t: DataType) -> bool:
+def orderable(t: DataType) -> bool:
     """Whether Spark can sort by a column of this type (maps cannot)."""
     if isinstance(t, MapType):
         return False
     if isinstance(t, ArrayType):
-        return _orderable(t.elementType)
+        return orderable(t.elementType)
     if isinstance(t, StructType):
-        return all(_orderable(f.dataType) for f in t.fields)
+        return all(orderable(f.dataType) for f in t.fields)
     return t.typeName() not in ("variant",)
 
 
@@ -53,7 +53,7 @@ def keep_first(
         ordering += [
             F.col(f.name).asc_nulls_first()
             for f in df.schema.fields
-            if f.name not in keys and f.name not in named and _orderable(f.dataType)
+            if f.name not in keys and f.name not in named and orderable(f.dataType)
         ]
         w = Window.partitionBy(*keys).orderBy(*ordering)
         return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -23,11 +23,12 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
 def mode_by(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Most frequent non-NULL ``value`` per key; the smallest wins a tie.
 
-    Spark's ``mode`` keeps one counter per distinct value in the aggregation
-    buffer and merges partial buffers, so for a small value domain (such as
-    24 hours) the state per group is bounded whatever the group size.
+    Counts each value first, a hash aggregation combined before the shuffle, so
+    only the small table of counts is searched for the best.
     """
-    return df.groupBy(*keys).agg(F.mode(F.col(value), deterministic=True).alias(out))
+    counts = df.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = F.when(F.col("_value").isNotNull(), F.struct((-F.col("_n")).alias("n"), F.col("_value").alias("value")))
+    return counts.groupBy(*keys).agg(F.min(ranked)["value"].alias(out))
 
 
 def fill_missing(df: DataFrame, value: float, cols: Sequence[str]) -> DataFrame:

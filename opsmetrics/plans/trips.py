@@ -238,17 +238,25 @@ PEAK_DROPOFF_HOUR_LONG_TRIPS_SQL = _peak_sql(DROPOFF, "DESC")
 def bucket_peak_hours(trips: DataFrame) -> DataFrame:
     """Every bucket with its trip count and commonest pickup and drop-off
     hours, in one aggregation."""
-    keyed = trips.select(
-        trip_bucket().alias("bucket"),
-        utc_hour(F.col(PICKUP)).alias("ph"),
-        utc_hour(F.col(DROPOFF)).alias("dh"),
+    hours = F.array(
+        F.struct(F.lit(True).alias("pickup"), utc_hour(F.col(PICKUP)).alias("hour")),
+        F.struct(F.lit(False).alias("pickup"), utc_hour(F.col(DROPOFF)).alias("hour")),
+    )
+    counts = (
+        trips.select(trip_bucket().alias("bucket"), F.explode(hours).alias("h"))
+        .groupBy("bucket", "h.pickup", "h.hour")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+
+    def peak(own: Column) -> Column:
+        return F.min(F.when(own & F.col("hour").isNotNull(), F.struct((-F.col("n")).alias("n"), "hour")))["hour"]
+
     return (
-        keyed.groupBy("bucket")
+        counts.groupBy("bucket")
         .agg(
-            F.count(F.lit(1)).alias("trips"),
-            F.mode("ph", deterministic=True).alias("peak_pickup_hour"),
-            F.mode("dh", deterministic=True).alias("peak_dropoff_hour"),
+            F.sum(F.when(F.col("pickup"), F.col("n"))).alias("trips"),
+            peak(F.col("pickup")).alias("peak_pickup_hour"),
+            peak(~F.col("pickup")).alias("peak_dropoff_hour"),
         )
         .orderBy("bucket")
     )
@@ -550,8 +558,9 @@ FROM c LEFT JOIN taxi_zones z ON z.locationid = c.key
 # Trip-duration model
 # ---------------------------------------------------------------------------
 
-# Trips of a plausible length train the model: more than 0 s, at most a day.
-MAX_TRAIN_SECONDS = 86400
+# Durations beyond these shares of all trips (clock errors, forgotten meters)
+# count as the duration at that share.
+OUTER_SHARES = (0.01, 0.99)
 MODEL_LEVELS = [
     ("zones", ["pulocationid"]),
     ("pairs", ["pulocationid", "dolocationid"]),
@@ -588,11 +597,15 @@ def fit_duration_model(trips: DataFrame) -> dict[str, DataFrame]:
     empirical-Bayes weight: ``(s + m * parent) / (n + m)`` where ``m`` is the
     within-group variance over the between-group variance of that level; a
     level whose groups differ no more than chance falls back to its parent.
+
+    Every trip counts. So that a few absurd durations don't decide a mean, the
+    outermost ones are drawn in to the ``OUTER_SHARES`` quantiles of all trips.
     """
     checkpoint_root(trips.sparkSession)
-    d = trip_seconds().cast("double")
-    train = trips.where((d > 0) & (d <= MAX_TRAIN_SECONDS))
-    cells = train.groupBy(
+    seconds = trip_seconds().cast("double")
+    low, high = trips.agg(approx_quantiles(seconds, OUTER_SHARES)).first()[0] or (0.0, 0.0)
+    d = F.greatest(F.least(seconds, F.lit(high)), F.lit(low))
+    cells = trips.groupBy(
         "pulocationid", "dolocationid", utc_hour(F.col(PICKUP)).alias("hour")
     ).agg(F.count(F.lit(1)).alias("n"), F.sum(d).alias("s"), F.sum(d * d).alias("q"))
     cells = cells.checkpoint(eager=True)
