@@ -5,11 +5,10 @@ A token is JSON text such as
 with varying key order and spacing. It may be missing parts, truncated,
 empty, ``null``, ``{}`` or not JSON.
 
-One ``from_json`` parse reads the token with both top-level fields typed as
-raw JSON text, so any JSON object parses (whatever ``vendors`` and
-``purposes`` hold) and only text that is not a JSON object lands in
-``_corrupt_record``. The ``enabled`` list is then taken from the small
-sub-document; ``json_array_length`` tells a list from any other value.
+The token is parsed once, strictly, inside a pair of brackets: text that holds
+anything before or after the object is then not a list of one element, and
+counts as invalid. ``enabled`` must be a list; text that looks like one doesn't
+count.
 """
 
 from __future__ import annotations
@@ -19,32 +18,42 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_SCHEMA = "vendors string, purposes string, _corrupt_record string"
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 
 @dataclass(frozen=True)
 class ConsentToken:
     """Columns derived from one parse of a token."""
 
     parsed: Column
-    purposes_json: Column
-    vendors_json: Column
 
     @property
     def is_object(self) -> Column:
         """True when the token is a JSON object (``{}`` included)."""
-        return F.coalesce(self.parsed.isNotNull() & self.parsed["_corrupt_record"].isNull(), F.lit(False))
+        only = F.size(F.try_variant_get(self.parsed, "$", "array<variant>")) == 1
+        kind = F.schema_of_variant(F.try_variant_get(self.parsed, "$[0]", "variant"))
+        return F.coalesce(only & kind.startswith("OBJECT"), F.lit(False))
+
+    def _enabled(self, part: str) -> Column:
+        """The elements of ``<part>.enabled``; NULL when it is not a list."""
+        return F.when(self.is_object, F.try_variant_get(self.parsed, f"$[0].{part}.enabled", "array<variant>"))
+
+    def _enabled_strings(self, part: str) -> Column:
+        strings = F.filter(self._enabled(part), lambda x: F.schema_of_variant(x) == "STRING")
+        return F.transform(strings, lambda x: F.try_variant_get(x, "$", "string"))
+
+    @property
+    def purposes_listed(self) -> Column:
+        """Whether the token has a list of enabled purposes, empty or not."""
+        return self._enabled("purposes").isNotNull()
 
     @property
     def purposes_enabled(self) -> Column:
         """Number of elements of ``purposes.enabled`` when it is a list, else 0."""
-        return F.coalesce(F.json_array_length(self.purposes_json), F.lit(0))
+        return F.coalesce(F.array_size(self._enabled("purposes")), F.lit(0))
 
     @property
     def vendors_enabled(self) -> Column:
         """Number of elements of ``vendors.enabled`` when it is a list, else 0."""
-        return F.coalesce(F.json_array_length(self.vendors_json), F.lit(0))
+        return F.coalesce(F.array_size(self._enabled("vendors")), F.lit(0))
 
     @property
     def has_consent(self) -> Column:
@@ -53,21 +62,15 @@ class ConsentToken:
 
     @property
     def purposes_list(self) -> Column:
-        """``purposes.enabled`` as array<string>, NULL when not a list."""
-        return F.from_json(self.purposes_json, "array<string>")
+        """The strings in ``purposes.enabled``, NULL when not a list."""
+        return self._enabled_strings("purposes")
 
     @property
     def vendors_list(self) -> Column:
-        """``vendors.enabled`` as array<string>, NULL when not a list."""
-        return F.from_json(self.vendors_json, "array<string>")
+        """The strings in ``vendors.enabled``, NULL when not a list."""
+        return self._enabled_strings("vendors")
 
 
 def parse_consent_token(token: Column) -> ConsentToken:
     """Parse a token column once and expose the derived columns."""
-    parsed = F.from_json(token, TOKEN_SCHEMA, _OPTIONS)
-    valid = parsed["_corrupt_record"].isNull()
-    return ConsentToken(
-        parsed=parsed,
-        purposes_json=F.when(valid, F.get_json_object(parsed["purposes"], "$.enabled")),
-        vendors_json=F.when(valid, F.get_json_object(parsed["vendors"], "$.enabled")),
-    )
+    return ConsentToken(F.try_parse_json(F.concat(F.lit("["), token, F.lit("]"))))

@@ -905,7 +905,7 @@ def token_shape(token: Column) -> Column:
     ``no_purpose_list`` (an object whose ``purposes.enabled`` is absent or not
     a list) or ``complete``."""
     tok = parse_consent_token(token)
-    listed = F.json_array_length(tok.purposes_json).isNotNull()
+    listed = tok.purposes_listed
     return (
         F.when(token.isNull(), "missing")
         .when(token == "", "empty")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from opsmetrics.functions import parse_consent_token
 from opsmetrics.plans import consent as C
 from opsmetrics.runtime import work_dir
 from opsmetrics.sources import parquet_scan, parquet_sink
@@ -42,3 +43,15 @@ def test_events_without_a_type_count_but_not_as_pageviews(spark):
     rows = [event("a", 5), event("b", 5, None), event("c", 5, "consent.given"), event("d", 5), event("a", 6)]
     hours = C.event_volume_metrics(spark.createDataFrame(rows, RAW)).collect()
     assert len(hours) == 1 and 4 in hours[0].asDict().values()
+
+
+def test_only_strict_json_objects_are_consent(spark):
+    good = '{"purposes": {"enabled": ["ads", 1, null, "1"]}, "vendors": {"enabled": []}}'
+    bad = ["{'purposes': {'enabled': ['ads']}}", good + " more", good + good, '{"purposes": {"enabled": "[1]"}}',
+           '{"purposes": "{\\"enabled\\": [1]}"}', "null", "", None, "[1]", good[:-1]]
+    tokens = spark.createDataFrame([(i, t) for i, t in enumerate([good, *bad])], "i int, token string")
+    tok = parse_consent_token(F.col("token"))
+    rows = tokens.select("i", tok.is_object, tok.has_consent, tok.purposes_enabled, tok.purposes_list.alias("names")).orderBy("i").collect()
+    assert tuple(rows[0]) == (0, True, True, 4, ["ads", "1"])
+    assert [r[2] for r in rows[1:]] == [False] * len(bad)
+    assert [r[0] for r in rows if r[1]] == [0, 4, 5]
