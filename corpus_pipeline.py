@@ -17,7 +17,7 @@ from opsmetrics.runtime import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that score as toxic; the model learns from labelled ones."""
-    model = toxicity.fit_toxicity(toxicity.training_rows(docs, read_table(spark, sf_dir, "labels")))
+    model = toxicity.fit_toxicity(docs, toxicity.training_labels(read_table(spark, sf_dir, "labels")))
     return docs.where(model.score(F.col("text")) < toxicity.THRESHOLD)
 
 

@@ -198,19 +198,28 @@ def _covering_terms(found: pd.DataFrame, candidates: list[str], depth: int = 3)
     return [candidates[i] for i in chosen]
 
 
-def fit_toxicity(labelled: DataFrame, max_sample: int = MAX_SAMPLE) -> ToxicityModel:
-    """Learn voters and their weights from ``labelled (doc_id, text, toxic)``.
-
-    Learns from at most ``max_sample`` texts, so fitting costs the same however
-    many are labelled; rows without a label are ignored. Without any toxic text
-    the word list and patterns vote alone.
+def _drawn(labels: DataFrame, max_sample: int) -> DataFrame:
+    """At most ``max_sample`` labels, those with the lowest hash of their id."""
+    given = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int"))
+    order = F.xxhash64("doc_id", F.lit("toxicity"))
+    # Most of the surplus goes before the sort, which then sees little more than the sample.
+    share = 1.2 * max_sample / max(1, given.count())
+    near = given if share >= 1 else given.where(order < -(1 << 63) + int(share * (1 << 64)))
+    return near.orderBy(order).limit(max_sample)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> ToxicityModel:
+    """Learn voters and their weights from the texts of ``docs`` that ``labels (doc_id, toxic)`` covers.
+
+    Learns from at most ``max_sample`` labels, so fitting costs the same however
+    many there are; NULL labels are ignored. Their ids are few enough to send to
+    every task, so only the sampled texts are moved. Without any toxic text the
+    word list and patterns vote alone.
     """
     sample = (
-        labelled.where(F.col("toxic").isNotNull())
-        .select("doc_id", "text", F.col("toxic").cast("int"))
-        .orderBy(F.xxhash64("doc_id", F.lit("toxicity")))
-        .limit(max_sample)
-        .repartition(labelled.sparkSession.sparkContext.defaultParallelism * 2)
+        docs.select("doc_id", "text")
+        .join(F.broadcast(_drawn(labels, max_sample)), "doc_id")
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism * 2)
         .persist()
     )
     counts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -257,15 +266,14 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents outside the held-out third."""
-    own = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(own, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels outside the held-out third."""
+    return labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, and whether its id is in the held-out third."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    model = fit_toxicity(training_rows(docs, read_table(spark, sf_dir, "labels")))
+    model = fit_toxicity(docs, training_labels(read_table(spark, sf_dir, "labels")))
     scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -29,7 +29,7 @@ def test_toxicity_learns_new_terms_and_generalises(spark):
         rng.shuffle(text)
         rows.append((i, " ".join(text), int(toxic)))
     table = spark.createDataFrame(rows, SCHEMA + ", toxic int")
-    model = toxicity.fit_toxicity(table.where(~toxicity.is_held_out(F.col("doc_id"))))
+    model = toxicity.fit_toxicity(table.drop("toxic"), toxicity.training_labels(table))
     held_out = table.where(toxicity.is_held_out(F.col("doc_id"))).select("toxic", model.score(F.col("text")).alias("score")).collect()
     right = [(r.score >= toxicity.THRESHOLD) == r.toxic for r in held_out]
     assert len(right) > 200 and sum(right) / len(right) > 0.97
@@ -37,7 +37,7 @@ def test_toxicity_learns_new_terms_and_generalises(spark):
 
 def test_toxicity_without_labels_and_on_odd_texts(spark):
     empty = spark.createDataFrame([], SCHEMA + ", toxic int")
-    model = toxicity.fit_toxicity(empty)
+    model = toxicity.fit_toxicity(empty, empty)
     texts = [None, "", "You are such an idiot and a moron", "fine words " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
     scores = [r.score for r in docs.select("doc_id", model.score(F.col("text")).alias("score")).orderBy("doc_id").collect()]
