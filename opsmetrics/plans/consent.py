@@ -711,12 +711,29 @@ def compact_events(kept: DataFrame) -> DataFrame:
     )
 
 
+def hours_of(events: DataFrame) -> list[str]:
+    """The hours in ``events``: one short text for each hour delivered."""
+    return sorted(r[0] for r in events.select("datehour").where("datehour is not null").distinct().collect())
+
+
 def write_compacted(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:
     """Deduplicate and type ``events`` and write them as Parquet partitioned
-    by ``datehour``, replacing only the hours present in ``events``."""
-    compacted = by_hour_layout(compact_events(kept_events(events)))
-    parquet_sink(compacted, table_path, partition_by=["datehour"], dynamic=True)
-    return spark.read.schema(COMPACTED_SCHEMA).parquet(table_path).select(*COMPACTED_COLUMNS)
+    by ``datehour``, replacing only the hours present in ``events``.
+
+    An id that the table holds in another hour stays there and isn't added again.
+    Each hour also gets one row without an id, so that an hour delivered again
+    without valid rows replaces its old ones; the returned table leaves it out.
+    """
+    hours = hours_of(events)
+    compacted = compact_events(kept_events(events))
+    table = _read_store(spark, table_path, COMPACTED_SCHEMA)
+    if table is not None:
+        known = table.where(~F.col("datehour").isin(hours) & F.col("id").isNotNull())
+        compacted = compacted.join(known.select("id"), "id", "left_anti")
+    marks = spark.createDataFrame([(h,) for h in hours], "datehour string")
+    marked = compacted.unionByName(marks, allowMissingColumns=True)
+    parquet_sink(by_hour_layout(marked), table_path, partition_by=["datehour"], dynamic=True)
+    return spark.read.schema(COMPACTED_SCHEMA).parquet(table_path).select(*COMPACTED_COLUMNS).where("id is not null")
 
 
 def consent_events_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -777,10 +794,10 @@ METRICS_SCHEMA = (
 )
 
 
-def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The counted-event store, or None before the first load wrote it."""
+def _read_store(spark: SparkSession, path: str, schema: str = KEPT_SCHEMA) -> DataFrame | None:
+    """A stored event table, or None before the first load wrote it."""
     try:
-        return spark.read.schema(KEPT_SCHEMA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
@@ -807,10 +824,10 @@ def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_
     added = fresh.count()
     if added == 0:
         return 0
-    touched = fresh.select("datehour").distinct()
     affected = fresh
     if stored is not None:
-        affected = stored.join(touched, "datehour", "left_semi").select(*FLAT_COLUMNS).unionByName(fresh)
+        # As literals, so that only the directories of these hours are read.
+        affected = stored.where(F.col("datehour").isin(hours_of(fresh))).select(*FLAT_COLUMNS).unionByName(fresh.select(*FLAT_COLUMNS))
     metrics = hourly_consent_metrics(affected)
     parquet_sink(metrics, metrics_path, partition_by=["datehour"], dynamic=True)
     by_hour_layout(fresh).write.mode("append").partitionBy("datehour").parquet(store_path)

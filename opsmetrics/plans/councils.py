@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from opsmetrics.functions import money_sum
 from opsmetrics.operators import tag_union
 from opsmetrics.runtime import read_table, use_utc, work_dir
+from opsmetrics.operators.ranking import fill_missing
 from opsmetrics.sources import csv_scan, csv_sink, parquet_sink
-from opsmetrics.sources.files import NULL_TEXT
+from opsmetrics.sources.files import CSV_FORMAT
 
 # Council type named by each list.
 COUNCIL_TYPES = {
@@ -53,8 +54,8 @@ def load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalized_name(name: Column) -> Column:
-    """A name with surrounding white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+    """A name with surrounding white space of any script removed, lower-cased."""
+    return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
 
 
 def council_type(list_name: Column) -> Column:
@@ -130,14 +131,45 @@ COUNCIL_ENRICHMENT_SQL = _enrichment_sql(False)
 COUNCIL_ENRICHMENT_IGNORE_CASE_SQL = _enrichment_sql(True)
 
 
+def fill_prices(enriched: DataFrame) -> DataFrame:
+    """Give rows without a price the mean price of their county, and name each price's source.
+
+    The mean counts every row of the county that has a price of its own. Where there
+    is none, the price is NaN.
+    """
+    price = F.col("avg_price_nov_2019")
+    means = enriched.where(price.isNotNull()).groupBy("county").agg(F.avg(price).alias("county_price"))
+    source = F.when(price.isNotNull(), "own").when(F.col("county_price").isNotNull(), "county").otherwise("none")
+    filled = enriched.join(means, "county", "left").withColumns(
+        {"price_source": source, "avg_price_nov_2019": F.coalesce(price, "county_price")}
+    )
+    return fill_missing(filled, float("nan"), ["avg_price_nov_2019"]).select(
+        "council", "county", "council_type", "avg_price_nov_2019", "price_source", "sales_volume_sep_2019"
+    )
+
+
+def council_price_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched councils, each with a price and where it comes from."""
+    return fill_prices(council_enrichment(spark, data_dir))
+
+
+COUNCIL_PRICE_FILL_SQL = f"""
+WITH e AS ({COUNCIL_ENRICHMENT_SQL}),
+m AS (SELECT county, avg(avg_price_nov_2019) AS mean FROM e WHERE county IS NOT NULL GROUP BY county)
+SELECT council, e.county, council_type, coalesce(avg_price_nov_2019, mean, 'nan'::DOUBLE) AS avg_price_nov_2019,
+       CASE WHEN avg_price_nov_2019 IS NOT NULL THEN 'own' WHEN mean IS NOT NULL THEN 'county' ELSE 'none' END AS price_source,
+       sales_volume_sep_2019
+FROM e LEFT JOIN m ON m.county = e.county
+"""
+
+
 def land_council_csvs(councils: DataFrame, prices: DataFrame, volumes: DataFrame, base: str) -> dict[str, str]:
     """Write the council lists (one ``list_name=...`` directory per list) and
     both lookups as header CSV files, the form the enrichment job reads.
     Returns the path of each input."""
     (
         councils.write.mode("overwrite").partitionBy("list_name")
-        .option("header", True).option("nullValue", NULL_TEXT).option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_FORMAT, emptyValue='""')
         .csv(f"{base}/lists")
     )
     csv_sink(prices, f"{base}/prices")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opsmetrics.functions import duration_bucket, money_sum, seconds_between, utc_date, utc_hour
+from opsmetrics.functions import duration_bucket, money_sum, seconds_between, utc_date, utc_hour, utc_hour_start
 from opsmetrics.operators import approx_quantiles, mode_by, top_k
 from opsmetrics.runtime import checkpoint_root, read_table, use_utc, work_dir
 from opsmetrics.sources import csv_scan, csv_sink, parquet_sink
@@ -461,16 +461,57 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 
+# ---------------------------------------------------------------------------
+# Cabs arriving and leaving
+# ---------------------------------------------------------------------------
+
+def hourly_cab_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone and UTC hour: pickups, drop-offs, their difference and its running total.
+
+    Trips are counted before anything else, so the window over a zone's hours holds
+    one row for each hour, however many trips it has.
+    """
+
+    def end(zone: str, time: str, arrives: bool) -> Column:
+        return F.struct(F.col(zone).alias("zone_id"), utc_hour_start(F.col(time)).alias("hour"), F.lit(arrives).alias("arrives"))
+
+    ends = trips.select(F.explode(F.array(end("pulocationid", PICKUP, False), end("dolocationid", DROPOFF, True))).alias("end"))
+    counts = ends.select("end.*").groupBy("zone_id", "hour").agg(
+        F.count_if(~F.col("arrives")).alias("pickups"), F.count_if(F.col("arrives")).alias("dropoffs")
+    )
+    net = F.col("dropoffs") - F.col("pickups")
+    running = F.sum("net").over(Window.partitionBy("zone_id").orderBy("hour"))
+    names = zones.select(F.col("locationid").alias("zone_id"), "zone")
+    balance = counts.withColumn("net", net).withColumn("running_net", running).join(names, "zone_id", "left")
+    return balance.select("zone_id", "hour", "zone", "pickups", "dropoffs", "net", "running_net")
+
+
+def zone_hourly_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cabs gather and where they run short, hour by hour."""
+    return hourly_cab_balance(load_trips(spark, data_dir), load_zones(spark, data_dir))
+
+
+ZONE_HOURLY_CAB_BALANCE_SQL = """
+WITH e AS (SELECT pulocationid AS zone_id, date_trunc('hour', tpep_pickup_datetime) AS hour, 1 AS p, 0 AS d FROM taxi_trips
+           UNION ALL
+           SELECT dolocationid, date_trunc('hour', tpep_dropoff_datetime), 0, 1 FROM taxi_trips),
+c AS (SELECT zone_id, hour, sum(p)::BIGINT AS pickups, sum(d)::BIGINT AS dropoffs FROM e GROUP BY 1, 2)
+SELECT c.zone_id, c.hour, z.zone, pickups, dropoffs, dropoffs - pickups AS net,
+       (sum(dropoffs - pickups) OVER (PARTITION BY c.zone_id ORDER BY c.hour))::BIGINT AS running_net
+FROM c LEFT JOIN taxi_zones z ON z.locationid = c.zone_id
+"""
+
+
 # ---------------------------------------------------------------------------
 # Zone list as CSV, and the whole trip job
 # ---------------------------------------------------------------------------
 
 def zone_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the zone list as a quoted CSV with a header and read it back with
+    """Write the zone list as a CSV with a header and read it back with
     type inference; literal ``NA``/``N/A``/``Unknown`` stay text."""
     use_utc(spark)
     path = f"{work_dir(spark, 'zone_csv')}/zones"
-    csv_sink(load_zones(spark, data_dir), path, single_file=True, quote_all=True)
+    csv_sink(load_zones(spark, data_dir), path, single_file=True)
     return csv_scan(spark, path, infer=True).select("locationid", "borough", "zone", "service_zone")
 
 

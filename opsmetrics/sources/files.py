@@ -15,8 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 Schema = StructType | str
-# How NULL is written to CSV, as in Hive and MySQL exports.
-NULL_TEXT = "\\N"
+# Quotes are doubled inside quoted values. NULL is an empty field and the empty
+# string a quoted one.
+CSV_FORMAT = {
+    "header": True, "encoding": "UTF-8", "escape": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+# Spark reads one text as NULL besides empty fields; no value holds this one.
+_NEVER = "\0NULL\0"
 
 
 def csv_scan(
@@ -24,33 +30,31 @@ def csv_scan(
 ) -> DataFrame:
     """CSV with a header line. A leading UTF-8 byte-order mark is dropped by
     Spark's reader. Without a schema every column is a string unless
-    ``infer`` asks for a type-inference pass."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    ``infer`` asks for a type-inference pass.
+
+    An empty field is NULL; a quoted empty field and texts such as NA or ``\\N`` stay
+    text. Quoted values may hold line breaks, so each file is read by one task:
+    large exports should come in many files."""
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=_NEVER, emptyValue="")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     elif infer:
         reader = reader.option("inferSchema", True)
-    # NULL is written as \N; an empty unquoted field also reads as NULL, a
-    # quoted empty field as the empty string, and literal texts such as NA or
-    # N/A stay text.
-    reader = reader.option("nullValue", NULL_TEXT).option("emptyValue", "")
-    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     return reader.csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, single_file: bool = False, quote_all: bool = False) -> None:
-    """Replace ``path`` with CSV files that carry a header line. NULL is
-    written as ``NULL_TEXT`` and the empty string as ``""``, so both survive a round
-    trip; surrounding spaces are kept."""
+def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Replace ``path`` with CSV files that carry a header line. NULL, empty
+    strings, line breaks and surrounding spaces survive a round trip.
+
+    A NULL in a table of one column would be an empty line, which readers skip, so
+    such tables are refused."""
+    if len(df.columns) < 2:
+        raise ValueError("a CSV table needs two columns or more")
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
-        .option("header", True)
-        .option("quoteAll", quote_all)
-        .option("nullValue", NULL_TEXT)
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_FORMAT, emptyValue='""')
         .csv(path)
     )
 

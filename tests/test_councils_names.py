@@ -16,6 +16,7 @@ CASES = [
     (C.councils_without_lookup, C.COUNCILS_WITHOUT_LOOKUP_SQL),
     (C.lookup_rows_without_council, C.LOOKUP_ROWS_WITHOUT_COUNCIL_SQL),
     (C.county_price_summary, C.COUNTY_PRICE_SUMMARY_SQL),
+    (C.council_price_fill_job, C.COUNCIL_PRICE_FILL_SQL),
     (C.enrichment_table_shape, C.ENRICHMENT_TABLE_SHAPE_SQL),
     (C.price_difference_check, C.PRICE_DIFFERENCE_CHECK_SQL),
     (N.keep_letters_query, N.KEEP_LETTERS_SQL),

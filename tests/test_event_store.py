@@ -55,3 +55,22 @@ def test_only_strict_json_objects_are_consent(spark):
     assert tuple(rows[0]) == (0, True, True, 4, ["ads", "1"])
     assert [r[2] for r in rows[1:]] == [False] * len(bad)
     assert [r[0] for r in rows if r[1]] == [0, 4, 5]
+
+
+def test_compaction_empties_an_hour_and_adds_no_known_id(spark):
+    path = work_dir(spark, "compacted")
+
+    def load(*rows):
+        return sorted((r.id, r.datehour[-2:]) for r in C.write_compacted(spark, spark.createDataFrame(rows, RAW), path).collect())
+
+    assert load(event("a", 5), event("b", 6), event("c", 7)) == [("a", "05"), ("b", "06"), ("c", "07")]
+    assert load(event(None, 6), event("a", 8), event("d", 8)) == [("a", "05"), ("c", "07"), ("d", "08")]
+    assert load(event("e", 7), event("b", 7)) == [("a", "05"), ("b", "07"), ("d", "08"), ("e", "07")]
+
+
+def test_merged_loads_add_up_in_the_hours_they_touch(spark):
+    store, metrics = work_dir(spark, "store"), work_dir(spark, "hour-metrics")
+    assert C.merge_load(spark, spark.createDataFrame([event("a", 5), event("b", 6)], RAW), store, metrics) == 2
+    assert C.merge_load(spark, spark.createDataFrame([event("a", 6), event("c", 6)], RAW), store, metrics) == 1
+    got = C.read_metrics_table(spark, metrics).orderBy("datehour").collect()
+    assert [(r.datehour[-2:], r.pageviews) for r in got] == [("05", 1), ("06", 2)]
