@@ -59,10 +59,12 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         .where(F.col("rank") <= paths_per_tree)
         .select("tree_id", F.col("node_id").alias("leaf_id"), "node_id", F.lit(0).cast("long").alias("steps"))
     )
+    members = stored(members, "paths")
     for k in reversed(range(len(levels) - 1)):
         higher = levels[k].where("up is not null").select("tree_id", "node_id", "up")
         above = members.join(higher, ["tree_id", "node_id"]).select("tree_id", "leaf_id", F.col("up").alias("node_id"), F.col("steps") + 2**k)
-        members = members.union(above)
+        # Stored, as each step reads the one before it twice.
+        members = stored(members.union(above), "paths")
     return members
 
 
