@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,21 +40,23 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     known = ids.select("tree_id", F.col("node_id").alias("parent_id"), F.lit(True).alias("known"))
     joined = ids.join(known, ["tree_id", "parent_id"], "left")
     up = F.when(F.col("known"), F.col("parent_id"))
-    levels = [stored(joined.select("tree_id", "node_id", up.alias("up"), F.lit(1).cast("long").alias("depth"), "total"), "paths")]
-    rounds = levels[0].count().bit_length() + 1
-    while len(levels) <= rounds and not levels[-1].where("up is not null").isEmpty():
-        low = levels[-1]
-        high = low.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("gain"))
-        step = low.join(high, ["tree_id", "up"], "left").select(
-            "tree_id",
-            "node_id",
-            F.col("next").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("gain", F.lit(0.0))).alias("total"),
+    messages_up = stored(joined.select("tree_id", "node_id", up.alias("up"), F.lit(1).cast("long").alias("depth"), "total"), "paths")
+    # Messages that have reached their root are done: only the others are joined again.
+    done, climbing, climbs = [messages_up.where("up is null")], messages_up.where("up is not null"), []
+    rounds = messages_up.count().bit_length() + 1
+    while len(climbs) < rounds and not climbing.isEmpty():
+        climbs.append(climbing)
+        high = reduce(DataFrame.union, done, climbing).select(
+            "tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("total").alias("gain")
+        )
+        step = climbing.join(high, ["tree_id", "up"]).select(
+            "tree_id", "node_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("total") + F.col("gain")).alias("total")
         )
-        levels.append(stored(step, "paths"))
-    parents = levels[0].select("tree_id", F.col("up").alias("node_id")).where("node_id is not null")
-    leaves = levels[-1].where("up is null").join(parents, ["tree_id", "node_id"], "left_anti")
+        step = stored(step, "paths")
+        done.append(step.where("up is null"))
+        climbing = step.where("up is not null")
+    parents = messages_up.select("tree_id", F.col("up").alias("node_id")).where("node_id is not null")
+    leaves = reduce(DataFrame.union, done).join(parents, ["tree_id", "node_id"], "left_anti")
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("depth")), F.desc("depth"), "node_id")
     members = (
         leaves.withColumn("rank", F.row_number().over(best))
@@ -60,8 +64,8 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
         .select("tree_id", F.col("node_id").alias("leaf_id"), "node_id", F.lit(0).cast("long").alias("steps"))
     )
     members = stored(members, "paths")
-    for k in reversed(range(len(levels) - 1)):
-        higher = levels[k].where("up is not null").select("tree_id", "node_id", "up")
+    for k in reversed(range(len(climbs))):
+        higher = climbs[k].select("tree_id", "node_id", "up")
         above = members.join(higher, ["tree_id", "node_id"]).select("tree_id", "leaf_id", F.col("up").alias("node_id"), F.col("steps") + 2**k)
         # Stored, as each step reads the one before it twice.
         members = stored(members.union(above), "paths")
