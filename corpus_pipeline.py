@@ -7,7 +7,7 @@ every stage's result as Parquet and reads it back for the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmetrics.llm import decontamination, mixing, secret_scan, simhash, toxicity
@@ -24,17 +24,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate class.
 
-    Rows without an id belong to no class and stay.
+    Rows without an id belong to no class and stay. Rows that share an id are
+    told apart by their texts; of rows with the same id and text one stays.
     """
-    classes = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS)
-    copies = classes.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    named = docs.where(F.col("doc_id").isNotNull()).select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    rows = simhash.near_duplicates(named, simhash.SHINGLE_WORDS, simhash.MAX_BITS).groupBy("doc_id").agg(
+        F.count("*").alias("n"), F.any_value("component_id").alias("kept")
+    )
+    is_copy = F.col("doc_id") != F.col("kept")
+    surplus = stored(rows.where(is_copy | (F.col("n") > 1)).select("doc_id.*", is_copy.alias("is_copy")), "copies")
+    repeated = surplus.where(~F.col("is_copy"))
+
+    def listed(table: DataFrame) -> Column:
+        return (docs["doc_id"] == table["doc_id"]) & (F.xxhash64(docs["text"]) == table["text_hash"])
+
+    kept = docs.join(surplus, listed(surplus), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, listed(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents that quote a benchmark item."""
-    leaks = decontamination.benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Leaves out documents that quote a benchmark item, but no other row with the same id."""
+    row_key = F.xxhash64(docs["doc_id"], docs["text"])
+    leaks = decontamination.benchmark_overlaps(docs.select(row_key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.join(leaks, row_key == leaks["row_key"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

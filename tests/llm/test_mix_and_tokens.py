@@ -170,3 +170,12 @@ def test_merge_of_sorted_runs(n):
     merged = list(warc.merge_runs(runs))
     assert [r[:3] for r in merged] == sorted(r[:3] for run in runs for r in run)
     assert json.dumps(sorted(merged)) == json.dumps(sorted(r for run in runs for r in run))
+
+
+def test_long_threads_keep_all_turns_beside_short_ones(spark):
+    # Made-up turns; the lengths lie around powers of two, at which the paths double.
+    lengths = {1: 1, 2: 2, 3: 3, 4: 16, 5: 17, 6: 37}
+    rows = [(c, t, "user" if t % 2 else "assistant", f"{c}-{t}") for c, n in lengths.items() for t in range(n)]
+    threads = chat.linear_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = chat.format_conversations(threads).select("tree_id", chat.parse_turns(F.col("formatted")).alias("turns")).collect()
+    assert {r.tree_id: [t.text for t in r.turns] for r in got} == {c: [f"{c}-{t}" for t in range(n)] for c, n in lengths.items()}

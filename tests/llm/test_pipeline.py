@@ -33,3 +33,21 @@ def test_pipeline_keeps_clean_documents(spark):
     empty = docs.limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, path).count() == 0, name
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    rng = random.Random(5)
+    first, second, third, passage = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(4))
+    schema = "doc_id long, text string, copy_of long"
+    rows = [(1, first, 0), (2, first, 0), (2, second, 0), (3, third, 0), (3, third, 0), (None, first, 0)]
+    docs = spark.createDataFrame(rows, schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0), r.text) for r in kept.collect()) == sorted([(0, first), (1, first), (2, second), (3, third)])
+
+    path = work_dir(spark, "leak-test")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, first, 0), (1, passage, 0), (None, passage, 0), (None, None, 0)], schema)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, path)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, first), (None, None)}
