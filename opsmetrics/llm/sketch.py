@@ -21,15 +21,19 @@ ROWS = 3
 WIDTH = 4
 #: Passes over a subtracted table before it counts as failed.
 PASSES = 12
+#: A line break, white space after a sentence, or the end of one in a script that puts no space there.
+_PARAGRAPH_END = (
+    r"""\s*\n\s*|\s(?<=[.!?…]["'”’»)\]]{0,3}\s)\s*|(?<=[。！？])(?=[^。！？」』”’）])|(?<=[。！？][」』”’）])(?=[^」』”’）])"""
+)
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct paragraphs of ``text``: its lines, the long ones cut.
+    """Digests of the distinct paragraphs of ``text``: its lines, cut at every sentence end.
 
-    Lines are cut after sentences that end in a letter from a to m, a rule that sees
-    only the text around the cut, so both versions of a line are cut alike.
+    A sentence ends with its closing quotes and brackets. The cuts depend only on the
+    text around them, so both versions of a line are cut alike.
     """
-    parts = F.split(F.coalesce(text, F.lit("")), r"(?<=[a-m][.!?])\s+|\s*\n\s*")
+    parts = F.split(F.coalesce(text, F.lit("")), _PARAGRAPH_END)
     return F.array_distinct(F.transform(F.filter(parts, lambda p: F.trim(p) != ""), lambda p: F.xxhash64(p)))
 
 

@@ -132,6 +132,14 @@ def test_version_likeness_equals_the_sets(spark):
         assert (r.fingerprint == r.edited_fingerprint) == (likeness(text, edited) == 1)
 
 
+def test_paragraphs_end_with_every_sentence(spark):
+    sentences = ["It ran.", "Was it so?", "In 1999.", "Made by NASA!", "At the café.", 'He said "no."', "(All of it.)", "So…", "“Fin.”", "The end"]
+    texts = [(0, " ".join(sentences)), (1, "\n".join(sentences)), (2, "他来了。「好。」她说！"), (3, "他来了。\n「好。」\n她说！"), (4, "v1.2 of a.b")]
+    digests = {r.i: r.d for r in spark.createDataFrame(texts, "i int, t string").select("i", sketch.paragraph_digests(F.col("t")).alias("d")).collect()}
+    assert len(digests[0]) == len(sentences) and digests[0] == digests[1]
+    assert len(digests[2]) == 3 and digests[2] == digests[3] and len(digests[4]) == 1
+
+
 CAPTURES = "capture_id long, url string, captured_at timestamp, payload string"
 
 
