@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.llm.tables import stored
@@ -21,53 +21,58 @@ _UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
 _WORD = re.compile(r"\w+")
 
 
+def text_id() -> Column:
+    """Tells rows apart that share a doc_id or have none."""
+    return F.xxhash64("text").alias("text_id")
+
+
 def text_units(docs: DataFrame) -> DataFrame:
-    """``(doc_id, unit, first, last, words, digest)``: the lines and sentences of each text.
+    """``(doc_id, text_id, unit, first, last, words, digest)``: the lines and sentences of each text.
 
-    first and last are code point offsets, the end exclusive. The digest is that
-    of the unit's words in lower case, so case, spacing and punctuation don't count.
+    text_id tells rows of one doc_id apart. first and last are code point offsets,
+    the end exclusive. The digest is that of the unit's words in lower case, so case,
+    spacing and punctuation don't count.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, has_id, text_id, text in batch.itertuples(index=False, name=None):
                 number = 0
                 for m in _UNIT.finditer(text or ""):
                     if words := _WORD.findall(m[0].lower()):
-                        rows.append((doc_id, number, m.start(), m.end(), len(words), xxhash.xxh3_128_digest(" ".join(words))))
+                        rows.append((doc_id, has_id, text_id, number, m.start(), m.end(), len(words), xxhash.xxh3_128_digest(" ".join(words))))
                         number += 1
                 if len(rows) > 50_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
-    columns = ["doc_id", "unit", "first", "last", "words", "digest"]
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    return texts.mapInPandas(cut, "doc_id long, unit int, first int, last int, words int, digest binary")
+    columns = ["doc_id", "has_id", "text_id", "unit", "first", "last", "words", "digest"]
+    # pandas would read a column with NULL ids as floats, which round large ids.
+    texts = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNotNull().alias("has_id"), text_id(), "text")
+    units = texts.mapInPandas(cut, "doc_id long, has_id boolean, text_id long, unit int, first int, last int, words int, digest binary")
+    return units.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages that occur earlier: ``(doc_id, first, last, words, kept_doc_id)``.
+    """Passages that occur earlier: ``(doc_id, text_id, first, last, words, kept_doc_id)``.
 
     Groups the digests of all lines and sentences. The occurrence with the
     smallest doc_id, and the first in it, stays; the others go, where neighbouring
     ones together have ``min_words`` words. Offsets are those of the original text;
-    kept_doc_id holds the first unit's kept occurrence. Rows that repeat a doc_id
-    count as one document. Empty and NULL texts have no passages.
+    kept_doc_id holds the first unit's kept occurrence. Rows with the same doc_id and
+    text count as one document; those without a doc_id come first. Empty and NULL
+    texts have no passages.
     """
     units = stored(text_units(docs), "units")
-    firsts = (
-        units.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "unit")).alias("kept"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    repeats = units.join(firsts, "digest").where("doc_id <> kept.doc_id or unit <> kept.unit").drop("digest").dropDuplicates(["doc_id", "unit"])
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id").orderBy("unit"))
+    place = F.struct("doc_id", "text_id", "unit")
+    firsts = units.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    repeats = units.join(firsts, "digest").where(~place.eqNullSafe(F.col("kept"))).drop("digest").dropDuplicates(["doc_id", "text_id", "unit"])
+    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id", "text_id").orderBy("unit"))
     return (
         repeats.withColumn("run", run)
-        .groupBy("doc_id", "run")
+        .groupBy("doc_id", "text_id", "run")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
@@ -81,15 +86,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages cut out of ``text``, and ``removed`` listing their original offsets."""
-    cuts = passages.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed"))
+    cuts = passages.groupBy(F.col("doc_id").alias("cut_doc_id"), F.col("text_id").alias("cut_text_id")).agg(
+        F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed")
+    )
     ends = F.concat(F.transform("removed", lambda c: c["first"]), F.array(F.length("text")))
     starts = F.concat(F.array(F.lit(0)), F.transform("removed", lambda c: c["last"]))
     kept = F.zip_with(starts, ends, lambda a, b: F.substring(F.col("text"), a + 1, b - a))
-    joined = docs.join(cuts, "doc_id", "left")
+    joined = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("cut_doc_id")) & (text_id() == F.col("cut_text_id")), "left")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
     return joined.withColumn("text", text).select(*docs.columns, "removed")
 
 
-def corpus_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every passage of a document that an earlier document, or an earlier part of it, holds too."""
-    return repeated_passages(read_table(spark, sf_dir, "documents"))
+def deduplicated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or an earlier part of it, holds too."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return without_passages(docs, repeated_passages(docs))

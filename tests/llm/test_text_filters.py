@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsmetrics.llm import decontamination, passage_dedup, secret_scan, toxicity
+from opsmetrics.runtime import work_dir
 
 SCHEMA = "doc_id long, text string"
 
@@ -134,3 +135,18 @@ def test_repeated_passages_keep_the_earliest(spark):
     assert got == sorted([(5, line, 2), (4, f"{line}\n{line}", 2), (7, line, 2), (8, f"{two[0]}  {two[1]}", 7)])
     cleaned = {r.doc_id: r.text for r in passage_dedup.without_passages(docs, found).collect()}
     assert cleaned[2] == texts[2] and line not in cleaned[5] and cleaned[5].startswith("Own text.") and cleaned[1] is None
+
+
+def test_documents_lose_what_earlier_ones_hold(spark):
+    rng = random.Random(6)
+    line, other = (" ".join(words(rng, 25)) + "." for _ in range(2))
+    big = 2**60 + 1
+    rows = [(1, f"One.\n{line}"), (2, f"🙂 Two.\n{line}\nEnd."), (2, f"{other} Two again."), (big, f"{other}\nThree."), (None, "Four."), (6, None)]
+    path = work_dir(spark, "passages-test")
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
+    got = {(r.doc_id, r.text, tuple(map(tuple, r.removed or []))) for r in passage_dedup.deduplicated_documents(spark, path).collect()}
+    at = len("🙂 Two.\n")
+    assert got == {
+        (1, rows[0][1], ()), (2, "🙂 Two.\n\nEnd.", ((at, at + len(line)),)), (2, rows[2][1], ()), (big, "\nThree.", ((0, len(other)),)),
+        (None, "Four.", ()), (6, None, ()),
+    }
