@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from opsmetrics.llm.tables import stored
 from opsmetrics.runtime import read_table
 
-#: A repeated stretch shorter than this is left alone, as short lines recur by chance.
+#: A repeated stretch shorter than this is left alone, as short lines recur by chance,
 MIN_WORDS = 20
+#: unless so many documents hold the line, which makes it boilerplate.
+COMMON_DOCS = 10
 
 #: A line, or a sentence of it.
 _UNIT = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|\Z)")
@@ -27,9 +29,9 @@ def text_id() -> Column:
 
 
 def text_units(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_id, unit, first, last, words, digest)``: the lines and sentences of each text.
+    """``(doc_id, text_id, unit, first, last, words, digest, is_new)``: the lines and sentences of each text.
 
-    text_id tells rows of one doc_id apart. first and last are code point offsets,
+    text_id tells rows of one doc_id apart; is_new marks a digest's first unit in its text. first and last are code point offsets,
     the end exclusive. The digest is that of the unit's words in lower case, so case,
     spacing and punctuation don't count.
     """
@@ -38,48 +40,60 @@ def text_units(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, has_id, text_id, text in batch.itertuples(index=False, name=None):
-                number = 0
+                number, seen = 0, set()
                 for m in _UNIT.finditer(text or ""):
                     if words := _WORD.findall(m[0].lower()):
-                        rows.append((doc_id, has_id, text_id, number, m.start(), m.end(), len(words), xxhash.xxh3_128_digest(" ".join(words))))
+                        digest = xxhash.xxh3_128_digest(" ".join(words))
+                        rows.append((doc_id, has_id, text_id, number, m.start(), m.end(), len(words), digest, digest not in seen))
+                        seen.add(digest)
                         number += 1
                 if len(rows) > 50_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
-    columns = ["doc_id", "has_id", "text_id", "unit", "first", "last", "words", "digest"]
+    columns = ["doc_id", "has_id", "text_id", "unit", "first", "last", "words", "digest", "is_new"]
     # pandas would read a column with NULL ids as floats, which round large ids.
     texts = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), F.col("doc_id").isNotNull().alias("has_id"), text_id(), "text")
-    units = texts.mapInPandas(cut, "doc_id long, has_id boolean, text_id long, unit int, first int, last int, words int, digest binary")
+    units = texts.mapInPandas(cut, "doc_id long, has_id boolean, text_id long, unit int, first int, last int, words int, digest binary, is_new boolean")
     return units.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id"))).drop("has_id")
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int = COMMON_DOCS) -> DataFrame:
     """Passages that occur earlier: ``(doc_id, text_id, first, last, words, kept_doc_id)``.
 
     Groups the digests of all lines and sentences. The occurrence with the
     smallest doc_id, and the first in it, stays; the others go, where neighbouring
-    ones together have ``min_words`` words. Offsets are those of the original text;
+    ones together have ``min_words`` words, and those of any length that
+    ``common_docs`` rows of ``docs`` hold. Offsets are those of the original text;
     kept_doc_id holds the first unit's kept occurrence. Rows with the same doc_id and
     text count as one document; those without a doc_id come first. Empty and NULL
     texts have no passages.
     """
     units = stored(text_units(docs), "units")
     place = F.struct("doc_id", "text_id", "unit")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeats = units.join(firsts, "digest").where(~place.eqNullSafe(F.col("kept"))).drop("digest").dropDuplicates(["doc_id", "text_id", "unit"])
-    run = F.col("unit") - F.row_number().over(Window.partitionBy("doc_id", "text_id").orderBy("unit"))
+    firsts = (
+        units.groupBy("digest")
+        .agg(F.min(place).alias("kept"), F.count("*").alias("n"), (F.count_if("is_new") >= common_docs).alias("common"))
+        .where("n > 1")
+        .drop("n")
+    )
+    repeats = (
+        units.drop("is_new").join(firsts, "digest").where(~place.eqNullSafe(F.col("kept"))).drop("digest").dropDuplicates(["doc_id", "text_id", "unit"])
+    )
+    text = ["doc_id", "text_id"]
+    run = F.col("unit") - F.row_number().over(Window.partitionBy(*text).orderBy("unit"))
+    long_enough = F.sum("words").over(Window.partitionBy(*text, "run")) >= min_words
+    removed = repeats.withColumn("run", run).withColumn("long_enough", long_enough).where("long_enough or common")
     return (
-        repeats.withColumn("run", run)
-        .groupBy("doc_id", "text_id", "run")
+        removed.withColumn("run", run)
+        .groupBy(*text, "run")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
             F.sum("words").alias("words"),
             F.min_by("kept.doc_id", "unit").alias("kept_doc_id"),
         )
-        .where(F.col("words") >= min_words)
         .drop("run")
     )
 

@@ -150,3 +150,11 @@ def test_documents_lose_what_earlier_ones_hold(spark):
         (1, rows[0][1], ()), (2, "🙂 Two.\n\nEnd.", ((at, at + len(line)),)), (2, rows[2][1], ()), (big, "\nThree.", ((0, len(other)),)),
         (None, "Four.", ()), (6, None, ()),
     }
+
+
+def test_short_lines_go_where_many_documents_hold_them(spark):
+    notice, rare = "All rights reserved.", "See you soon."
+    texts = {i: f"Page {i}a.\n{notice}\n{rare if i in (4, 9) else f'Bye {i}b.'}" for i in range(12)} | {20: "Yes.\n" * 30}
+    docs = spark.createDataFrame(list(texts.items()), SCHEMA)
+    cleaned = {r.doc_id: r.text for r in passage_dedup.without_passages(docs, passage_dedup.repeated_passages(docs, min_words=40)).collect()}
+    assert cleaned == {i: t if i in (0, 20) else t.replace(notice, "") for i, t in texts.items()}
