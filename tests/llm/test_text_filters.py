@@ -116,6 +116,15 @@ def test_secrets_under_encodings_map_to_the_encoding_text(hide):
     assert KEY not in secret_scan.redacted(text, spans) and "after" in secret_scan.redacted(text, spans)
 
 
+def test_long_compressed_texts_are_read_to_their_end():
+    filler = "é plain words 🙂\n"
+    long = filler * 900_000  # 19 MB
+    for packed in (gzip.compress(f"{long}x{KEY}".encode(), 1), gzip.compress(long.encode(), 1) + gzip.compress(KEY.encode()), gzip.compress(b"a") + gzip.compress(KEY.encode())):
+        hidden = base64.b64encode(packed).decode()
+        _, spans = secret_scan.find_secrets(f"see {hidden} there")
+        assert spans == [("access", 4, 4 + len(hidden))]
+
+
 def test_secret_scan_of_odd_rows_and_redaction(spark):
     rows = [(1, None), (2, ""), (3, f"a {KEY} b"), (3, f"a {KEY} b"), (4, "%41" * 5000), (None, "x" * 200_000)]
     got = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA).withColumn("spans", F.lit(1)), redact=True)
