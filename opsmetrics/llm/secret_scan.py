@@ -27,7 +27,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_READABLE = re.compile(r"[\x20-\x7e\s\xa0-\ud7ff\ue000-\ufffd]*")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+_READABLE = re.compile(r"[\x20-\x7e\s\xa0-\ud7ff\ue000-\U0010ffff]*")
 #: Readable UTF-8 as long as the shortest run of base64.
 _READABLE_BYTES = re.compile(
     rb"(?:[\t-\r\x20-\x7e]|\xc2[\xa0-\xbf]|[\xc3-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|\xed[\x80-\x9f][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}"
@@ -178,6 +179,7 @@ class _Search:
                 ("%", _URL, _whole(lambda m: _readable(unquote_to_bytes(m[0])))),
                 ("\\u", _UNICODE, _whole(_from_unicode)),
                 ("", _BASE64, from_base64),
+                ("\n", _WRAPPED, from_base64),
             )
             for mark, pattern, decode in decoders:
                 if mark in layer.text and (new := _replaced(layer, pattern, decode)) and new.text not in seen:
@@ -189,7 +191,8 @@ class _Search:
     def base64_parts(self, m: re.Match) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
         """Texts in a run of base64 characters, and secrets in texts too long to hold: (start, end, text or kind).
 
-        Encoded data may follow a path or a name in the run. Where texts overlap, the longest is right.
+        Encoded data may follow a path or a name in the run, so all four alignments
+        are tried. Where texts overlap, the longest is right.
         """
         run = m[0].rstrip("=")
         chars = "".join(run.split()).translate({ord("-"): "+", ord("_"): "/"})
@@ -206,7 +209,7 @@ class _Search:
                 elif first:
                     candidates.append((head.start(), ends[0], first))
                 at = ends[0]
-        for shift in range(1):
+        for shift in range(4):
             for text in _READABLE_BYTES.finditer(_from_base64(chars[shift:])):
                 candidates.append((shift + text.start() * 4 // 3, min(len(chars), shift - (-text.end() * 4 // 3)), text[0].decode()))
 

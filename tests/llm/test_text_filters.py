@@ -125,6 +125,28 @@ def test_long_compressed_texts_are_read_to_their_end():
         assert spans == [("access", 4, 4 + len(hidden))]
 
 
+@pytest.mark.parametrize("prefix", ["https://h.example/p/", "user-", "a_", "x/y-", "abc/"])
+def test_base64_is_found_wherever_it_starts(prefix):
+    hidden = base64.b64encode(f"the key 🙂 is {KEY}".encode()).decode()
+    text = f"see {prefix}{hidden} there"
+    assert [s[0] for s in secret_scan.find_secrets(text)[1]] == ["access"]
+    packed = base64.b64encode(gzip.compress(f"the key is {KEY}".encode())).decode()
+    assert [s[0] for s in secret_scan.find_secrets(f"see {prefix}{packed} there")[1]] == ["access"]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_base64_wrapped_over_lines_is_joined(pack):
+    rng = random.Random(7)
+    body = " ".join(words(rng, 20)) + f" {KEY} " + " ".join(words(rng, 20))
+    hidden = base64.encodebytes(pack(body.encode())).decode().strip()
+    for width in (76, 50):
+        flat = hidden.replace("\n", "")
+        wrapped = "\r\n".join(flat[i : i + width] for i in range(0, len(flat), width))
+        text = f"Data:\n{wrapped}\n\nEnd of it."
+        _, spans = secret_scan.find_secrets(text)
+        assert {s[0] for s in spans} == {"access"} and secret_scan.redacted(text, spans).endswith("End of it.")
+
+
 def test_secret_scan_of_odd_rows_and_redaction(spark):
     rows = [(1, None), (2, ""), (3, f"a {KEY} b"), (3, f"a {KEY} b"), (4, "%41" * 5000), (None, "x" * 200_000)]
     got = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA).withColumn("spans", F.lit(1)), redact=True)
