@@ -79,8 +79,11 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1, train_on:
     ``<|im_end|>``. Control strings inside texts are escaped reversibly, and roles are
     URL-encoded, which leaves ordinary names as they are. ``loss_spans`` are the code
     points of the ``train_on`` role's texts, ends exclusive. NULL texts and roles
-    count as empty; other columns of ``messages`` are ignored.
+    count as empty; other columns of ``messages`` are ignored. Messages without a
+    tree_id form one tree.
     """
+    # Joins match a struct that holds NULL, but not NULL itself.
+    messages = messages.withColumn("tree_id", F.struct(F.col("tree_id").alias("id")))
     role, text = F.coalesce("role", F.lit("")), escaped(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
     turns = messages.select(
@@ -106,7 +109,7 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1, train_on:
         lambda done: done["spans"],
     )
     return by_path.select(
-        "tree_id",
+        F.col("tree_id.id").alias("tree_id"),
         "leaf_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"),

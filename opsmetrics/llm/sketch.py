@@ -75,42 +75,42 @@ def _peeled(table: DataFrame, keys: list[str], row: int) -> DataFrame:
 
 
 def _dealt(df: DataFrame) -> DataFrame:
-    """``df`` by document, in parts small enough for the many cells that each row becomes."""
-    return df.repartition(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    """``df`` by row, in parts small enough for the many cells that each row becomes."""
+    return df.repartition(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "row_id")
 
 
 def count_differences(digested: DataFrame, name: str, others: list[str]) -> DataFrame:
-    """``(doc_id, pair, differences)``: how many digests only one of two sets holds.
+    """``(row_id, pair, differences)``: how many digests only one of two sets holds.
 
-    ``digested`` has doc_id and arrays of distinct digests; the one called ``name``
+    ``digested`` has row_id and arrays of distinct digests; the one called ``name``
     is compared with each of ``others``, which ``pair`` names. The first tables have two cells for
     each; pairs whose peeling gets stuck are tried again with twice as many, until
     none is left. All passes of a try work on one document's cells in place, so the
     digests are shuffled once a try.
     """
     done: list[DataFrame] = []
-    keys, factor = ["doc_id", "pair", "width"], 2
-    rows = digested.select("doc_id", name, *others, F.array(*map(F.lit, others)).alias("open"))
+    keys, factor = ["row_id", "pair", "width"], 2
+    rows = digested.select("row_id", name, *others, F.array(*map(F.lit, others)).alias("open"))
     while True:
         sides = F.array(*[F.struct(F.lit(o).alias("pair"), F.col(o).alias("b")) for o in others])
         open_pairs = (
             _dealt(rows)
-            .select("doc_id", F.col(name).alias("a"), "open", F.explode(sides).alias("side"))
-            .select("doc_id", "a", "open", "side.*")
+            .select("row_id", F.col(name).alias("a"), "open", F.explode(sides).alias("side"))
+            .select("row_id", "a", "open", "side.*")
             .where(F.array_contains("open", F.col("pair")))
         )
         width = F.ceil((F.size("a") + F.size("b")) * F.lit(factor / ROWS)).cast("int") + 2
         signed = F.concat(_signed("a", 1), _signed("b", -1))
-        digests = open_pairs.select("doc_id", "pair", width.alias("width"), F.explode(signed).alias("d")).select(*keys, "d.*")
+        digests = open_pairs.select("row_id", "pair", width.alias("width"), F.explode(signed).alias("d")).select(*keys, "d.*")
         table = _added(digests, keys, F.col("width")).where("n <> 0 or digest <> 0").withColumn("found", F.lit(0))
         table = reduce(lambda t, i: _peeled(t, keys, i % ROWS), range(PASSES), table)
         stuck = F.bool_or((F.col("n") != 0) | (F.col("digest") != 0))
-        counted = stored(table.groupBy("doc_id", "pair").agg(F.sum("found").alias("differences"), stuck.alias("stuck")), "differences")
+        counted = stored(table.groupBy("row_id", "pair").agg(F.sum("found").alias("differences"), stuck.alias("stuck")), "differences")
         done.append(counted.where(~F.col("stuck")).drop("stuck"))
-        again = stored(counted.where("stuck").groupBy("doc_id").agg(F.collect_list("pair").alias("open")), "stuck")
+        again = stored(counted.where("stuck").groupBy("row_id").agg(F.collect_list("pair").alias("open")), "stuck")
         if again.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        rows, factor = digested.select("doc_id", name, *others).join(again, "doc_id"), factor * 2
+        rows, factor = digested.select("row_id", name, *others).join(again, "row_id"), factor * 2
 
 
 def _signed(side: str, sign: int) -> Column:
@@ -118,13 +118,13 @@ def _signed(side: str, sign: int) -> Column:
 
 
 def fingerprints(digested: DataFrame, names: list[str]) -> DataFrame:
-    """``digested`` reduced to doc_id and, for each digest array in ``names``, its fingerprint as a string."""
+    """``digested`` reduced to row_id and, for each digest array in ``names``, its fingerprint as a string."""
     versions = F.concat(*map(_named, names))
-    digests = _dealt(digested.select("doc_id", *names)).select("doc_id", F.explode(versions).alias("d")).select("doc_id", "d.*")
-    cells = _added(digests, ["doc_id", "version"], F.lit(WIDTH))
+    digests = _dealt(digested.select("row_id", *names)).select("row_id", F.explode(versions).alias("d")).select("row_id", "d.*")
+    cells = _added(digests, ["row_id", "version"], F.lit(WIDTH))
     text = F.concat_ws(":", "cell", "n", F.hex("digest"), F.hex("check"))
     by_version = [F.array_join(F.array_sort(F.collect_list(F.when(F.col("version") == n, text))), " ").alias(n) for n in names]
-    return cells.groupBy("doc_id").agg(*by_version)
+    return cells.groupBy("row_id").agg(*by_version)
 
 
 def _named(name: str) -> Column:
@@ -138,17 +138,18 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     and fingerprint of the edited version, and the text's likeness to the edited
     version and to the next document: paragraphs in both as a part of paragraphs in
     either, 1 for two texts without any. NULL texts count as empty, whose
-    fingerprint is the empty string. doc_id must be unique and not NULL.
+    fingerprint is the empty string. Rows may share a doc_id or have none.
     """
     arrays = {"own": "text", "new": "edited", "next": "next_text"}
     texts = versions.select(
+        F.monotonically_increasing_id().alias("row_id"),
         "doc_id",
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
         *[paragraph_digests(F.col(column)).alias(name) for name, column in arrays.items()],
     )
     digested = stored(texts.withColumns({f"{name}_size": F.size(name) for name in arrays}), "digests")
-    found = count_differences(digested, "own", ["new", "next"]).groupBy("doc_id").agg(
+    found = count_differences(digested, "own", ["new", "next"]).groupBy("row_id").agg(
         *[F.max(F.when(F.col("pair") == n, F.col("differences"))).alias(f"{n}_differences") for n in ("new", "next")]
     )
 
@@ -158,8 +159,8 @@ def compare_versions(versions: DataFrame) -> DataFrame:
 
     prints = fingerprints(digested, ["own", "new"]).withColumnsRenamed({"own": "fingerprint", "new": "edited_fingerprint"})
     return (
-        digested.join(found, "doc_id", "left")
-        .join(prints, "doc_id", "left")
+        digested.join(found, "row_id", "left")
+        .join(prints, "row_id", "left")
         .select(
             "doc_id",
             "n_chars",

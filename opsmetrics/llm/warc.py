@@ -25,6 +25,8 @@ INDEX = (
 )
 _COLUMNS = [c.split()[0] for c in INDEX.split(", ")]
 _ID = re.compile(r"<urn:capture:(-?\d+)>")
+#: Stands for a missing capture_id while captures are sorted, so that it comes first.
+_NO_ID = -(2**63)
 
 
 def _base32(hex_digest: str) -> Column:
@@ -36,10 +38,11 @@ def _base32(hex_digest: str) -> Column:
 
 
 def find_revisits(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """``(capture_id, digest, refers_to)``: the payload digest of each capture, and whom it repeats.
+    """``(capture_id, sha1, digest, refers_to)``: the payload digest of each capture, and whom it repeats.
 
     Of captures with equal payloads of at least ``min_bytes``, the one with the
-    smallest id is the original, which the others refer to.
+    smallest id is the original, which the others refer to. Captures with the same id
+    and payload have one row here.
     """
     payload = F.coalesce("payload", F.lit("")).cast("binary")
     digests = stored(captures.select("capture_id", F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("bytes")), "payloads")
@@ -51,7 +54,8 @@ def find_revisits(captures: DataFrame, min_bytes: int = 0) -> DataFrame:
         .drop("n")
     )
     refers_to = F.when(F.col("capture_id") != F.col("original"), F.col("original"))
-    return digests.join(originals, "sha1", "left").select("capture_id", _base32("sha1").alias("digest"), refers_to.alias("refers_to"))
+    captures_once = digests.dropDuplicates(["sha1", "capture_id"])
+    return captures_once.join(originals, "sha1", "left").select("capture_id", "sha1", _base32("sha1").alias("digest"), refers_to.alias("refers_to"))
 
 
 def _record(capture: Column) -> Column:
@@ -72,7 +76,7 @@ def _record(capture: Column) -> Column:
     return F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        header("WARC-Record-ID", F.concat(F.lit("<urn:capture:"), capture.cast("string"), F.lit(">"))),
+        header("WARC-Record-ID", F.concat(F.lit("<urn:capture:"), F.coalesce(capture.cast("string"), F.lit("none")), F.lit(">"))),
         header("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(header("WARC-Target-URI", url), F.lit("")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
@@ -92,12 +96,14 @@ def write_warc(captures: DataFrame, path: str, min_revisit_bytes: int = 0, recor
 
     A repeated payload is stored once; the other captures become revisit records.
     NULL payloads count as empty, NULL urls leave out their header, and NULL times
-    are written as the start of 1970. capture_id must be unique and not NULL.
+    are written as the start of 1970. Captures may share a capture_id or have none.
     """
     repeats = find_revisits(captures, min_revisit_bytes)
     rows = captures.select("capture_id", "url", F.coalesce("captured_at", F.lit("1970-01-01").cast("timestamp")).alias("captured_at"), "payload")
+    repeats = repeats.withColumnsRenamed({"capture_id": "repeat_id"})
+    same = F.col("capture_id").eqNullSafe(F.col("repeat_id")) & (F.sha1(F.coalesce("payload", F.lit("")).cast("binary")) == F.col("sha1"))
     (
-        rows.join(repeats, "capture_id")
+        rows.join(repeats, same)
         .select(_record(F.col("capture_id")).alias("value"))
         .write.option("lineSep", CRLF * 2)
         .option("compression", "gzip")
@@ -145,8 +151,9 @@ def read_index_runs(data_dir: str, spark) -> DataFrame:
                 rows = []
                 for place, (warc, http, _) in enumerate(read_records(data)):
                     url, refers_to = warc.get("warc-target-uri"), _ID.fullmatch(warc.get("warc-refers-to", ""))
+                    capture = _ID.fullmatch(warc["warc-record-id"])
                     rows.append((
-                        url_key(url), warc["warc-date"], int(_ID.fullmatch(warc["warc-record-id"])[1]), url, warc["warc-type"],
+                        url_key(url), warc["warc-date"], int(capture[1]) if capture else _NO_ID, url, warc["warc-type"],
                         warc["warc-payload-digest"].removeprefix("sha1:"), int(http["content-length"]),
                         int(refers_to[1]) if refers_to else None, path.rpartition("/")[2], place,
                     ))
@@ -220,7 +227,7 @@ def merged_index(runs: DataFrame) -> DataFrame:
                 out = []
         yield pd.DataFrame(out, columns=_COLUMNS).astype({"refers_to": "Int64"})
 
-    return runs.repartitionByRange("url_key", "captured_at", "capture_id").mapInPandas(merge, INDEX)
+    return runs.repartitionByRange("url_key", "captured_at", "capture_id").mapInPandas(merge, INDEX).withColumn("capture_id", F.nullif("capture_id", F.lit(_NO_ID)))
 
 
 def capture_history(captures: DataFrame) -> DataFrame:

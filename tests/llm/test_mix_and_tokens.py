@@ -187,3 +187,19 @@ def test_long_threads_keep_all_turns_beside_short_ones(spark):
     threads = chat.linear_threads(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     got = chat.format_conversations(threads).select("tree_id", chat.parse_turns(F.col("formatted")).alias("turns")).collect()
     assert {r.tree_id: [t.text for t in r.turns] for r in got} == {c: [f"{c}-{t}" for t in range(n)] for c, n in lengths.items()}
+
+
+def test_repeated_and_missing_keys_keep_their_rows(spark):
+    # Made-up rows, texts and turns.
+    rows = [(1, "A b.\nC d.", "A b.\nE f.", "A b.")] * 2 + [(None, "G h.", "G h.", "I j."), (None, "K l.", "M n.", "K l.")]
+    got = sketch.compare_versions(spark.createDataFrame(rows, "doc_id long, text string, edited string, next_text string")).collect()
+    assert sorted((r.doc_id or 0, r.near_edited, r.near_next) for r in got) == [(0, 0, 1), (0, 1, 0), (1, pytest.approx(1 / 3), 0.5), (1, pytest.approx(1 / 3), 0.5)]
+
+    day = datetime(2024, 1, 1)
+    captures = [(5, "http://a.example/", day, "x")] * 2 + [(5, "http://a.example/", day, "y"), (None, "http://a.example/", day, "x"), (None, "http://a.example/", day, "z")]
+    history = warc.capture_history(spark.createDataFrame(captures, CAPTURES)).collect()
+    assert [r.capture_id for r in history] == [None, None, 5, 5, 5]
+
+    turns = [(None, 0, "user", "q"), (None, 1, "assistant", "a"), (7, 0, "user", "r")]
+    chats = chat.formatted_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.n_turns) for r in chats} == {(None, 2), (7, 1)}
