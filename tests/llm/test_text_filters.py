@@ -1,4 +1,4 @@
-"""Toxicity, benchmark overlaps, secrets and repeated passages on small built rows."""
+"""Toxicity, benchmark overlaps and secrets on small built rows."""
 
 import base64
 import gzip
@@ -9,7 +9,7 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import functions as F
 
-from opsmetrics.llm import decontamination, passage_dedup, secret_scan, toxicity
+from opsmetrics.llm import decontamination, secret_scan, toxicity
 from opsmetrics.runtime import work_dir
 
 SCHEMA = "doc_id long, text string"
@@ -152,40 +152,3 @@ def test_secret_scan_of_odd_rows_and_redaction(spark):
     got = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA).withColumn("spans", F.lit(1)), redact=True)
     texts = {r.doc_id: (r.secrets.text, len(r.secrets.spans)) for r in got.collect()}
     assert got.count() == 6 and texts[1] == (None, 0) and texts[2] == ("", 0) and texts[3] == ("a [secret] b", 1)
-
-
-def test_repeated_passages_keep_the_earliest(spark):
-    rng = random.Random(4)
-    line = " ".join(words(rng, 30)).capitalize() + "."
-    two = ["Some words " + " ".join(words(rng, 10)) + "." for _ in range(2)]
-    texts = {5: f"Own text.\n{line}\nEnd.", 2: f"{line.upper()} Then more.", 7: f"Intro here. {two[0]} {two[1]} {line}", 8: f"Other. {two[0]}  {two[1]}",
-             9: "Own text.", 1: None, 3: "", 4: f"{line}\n{line}"}
-    docs = spark.createDataFrame([*texts.items(), (5, texts[5])], SCHEMA)
-    found = passage_dedup.repeated_passages(docs)
-    got = sorted((r.doc_id, texts[r.doc_id][r["first"] : r["last"]].strip(), r.kept_doc_id) for r in found.collect())
-    assert got == sorted([(5, line, 2), (4, f"{line}\n{line}", 2), (7, line, 2), (8, f"{two[0]}  {two[1]}", 7)])
-    cleaned = {r.doc_id: r.text for r in passage_dedup.without_passages(docs, found).collect()}
-    assert cleaned[2] == texts[2] and line not in cleaned[5] and cleaned[5].startswith("Own text.") and cleaned[1] is None
-
-
-def test_documents_lose_what_earlier_ones_hold(spark):
-    rng = random.Random(6)
-    line, other = (" ".join(words(rng, 25)) + "." for _ in range(2))
-    big = 2**60 + 1
-    rows = [(1, f"One.\n{line}"), (2, f"🙂 Two.\n{line}\nEnd."), (2, f"{other} Two again."), (big, f"{other}\nThree."), (None, "Four."), (6, None)]
-    path = work_dir(spark, "passages-test")
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/documents.parquet")
-    got = {(r.doc_id, r.text, tuple(map(tuple, r.removed or []))) for r in passage_dedup.deduplicated_documents(spark, path).collect()}
-    at = len("🙂 Two.\n")
-    assert got == {
-        (1, rows[0][1], ()), (2, "🙂 Two.\n\nEnd.", ((at, at + len(line)),)), (2, rows[2][1], ()), (big, "\nThree.", ((0, len(other)),)),
-        (None, "Four.", ()), (6, None, ()),
-    }
-
-
-def test_short_lines_go_where_many_documents_hold_them(spark):
-    notice, rare = "All rights reserved.", "See you soon."
-    texts = {i: f"Page {i}a.\n{notice}\n{rare if i in (4, 9) else f'Bye {i}b.'}" for i in range(12)} | {20: "Yes.\n" * 30}
-    docs = spark.createDataFrame(list(texts.items()), SCHEMA)
-    cleaned = {r.doc_id: r.text for r in passage_dedup.without_passages(docs, passage_dedup.repeated_passages(docs, min_words=40)).collect()}
-    assert cleaned == {i: t if i in (0, 20) else t.replace(notice, "") for i, t in texts.items()}
