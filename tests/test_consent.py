@@ -153,5 +153,7 @@ def test_compaction_replaces_only_hours_in_the_input(spark, data_dir):
     part = events.where((F.col("datehour") == hour) & (F.col("type") == "pageview"))
     after = C.write_compacted(spark, part, path)
     got = {r.datehour: r["count"] for r in after.groupBy("datehour").count().collect()}
-    assert got[hour] == C.kept_events(part).count()
+    # An event that the table already holds under another hour isn't added again.
+    elsewhere = full.where(F.col("datehour") != hour).select("id")
+    assert got[hour] == C.kept_events(part).join(elsewhere, "id", "left_anti").count()
     assert {h: n for h, n in got.items() if h != hour} == {h: n for h, n in per_hour.items() if h != hour}
