@@ -18,14 +18,15 @@ stored table (named ``consent_events``); the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.functions import parse_consent_token, parse_utc_datetime, ratio_half_up, utc_date
 from opsmetrics.operators import approx_distinct, approx_quantiles, keep_first, sessionize_by_gap, top_k
-from opsmetrics.runtime import checkpoint_root, read_table, use_utc, work_dir
-from opsmetrics.sources import json_scan, json_sink, parquet_sink, partitioned_scan
+from opsmetrics.runtime import checkpoint_root, path_exists, read_table, use_utc, work_dir
+from opsmetrics.sources import IdStore, json_scan, json_sink, parquet_sink, partitioned_scan
 
 # Declared schema of a raw event line; datehour comes from the directory name.
 EVENT_SCHEMA = (
@@ -796,41 +797,39 @@ METRICS_SCHEMA = (
 
 def _read_store(spark: SparkSession, path: str, schema: str = KEPT_SCHEMA) -> DataFrame | None:
     """A stored event table, or None before the first load wrote it."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_path: str) -> int:
     """Merge one load of raw events into the metrics table.
 
-    ``store_path`` keeps every event id already counted (with the columns
-    the metrics need), partitioned by hour. A load keeps its own first copy
-    of each new id, drops ids already in the store, recomputes the metrics of
-    every hour it touches from the store plus the new events, and replaces
-    only those hour partitions of ``metrics_path``; the new events are
-    appended to the store last. A load whose ids are all known changes
-    nothing, and a load stopped before its store append is simply redone.
-    Returns the number of new events.
+    ``store_path`` keeps every event already counted, by hour, and their ids in
+    buckets. A load keeps its own first copy of each new id, drops ids that an
+    earlier load brought, recomputes the metrics of every hour it touches from
+    the store plus the new events, and replaces only those hour partitions of
+    ``metrics_path``. Its events count as stored only once all is written, so a
+    load stopped midway is simply redone, and one whose ids are all known changes
+    nothing. Returns the number of new events.
     """
     use_utc(spark)
     checkpoint_root(spark)
-    fresh = kept_events(events)
-    stored = _read_store(spark, store_path)
-    if stored is not None:
-        fresh = fresh.join(stored.select("id"), "id", "left_anti")
-    fresh = fresh.checkpoint(eager=True)
+    ids, events_path = IdStore(spark, f"{store_path}/known"), f"{store_path}/events"
+    loads = ids.loads()
+    fresh = ids.without_known(kept_events(events), loads).checkpoint(eager=True)
     added = fresh.count()
     if added == 0:
         return 0
-    affected = fresh
-    if stored is not None:
+    affected = fresh.select(*FLAT_COLUMNS)
+    if loads:
         # As literals, so that only the directories of these hours are read.
-        affected = stored.where(F.col("datehour").isin(hours_of(fresh))).select(*FLAT_COLUMNS).unionByName(fresh.select(*FLAT_COLUMNS))
-    metrics = hourly_consent_metrics(affected)
-    parquet_sink(metrics, metrics_path, partition_by=["datehour"], dynamic=True)
-    by_hour_layout(fresh).write.mode("append").partitionBy("datehour").parquet(store_path)
+        stored = spark.read.schema(f"{KEPT_SCHEMA}, load string").parquet(events_path)
+        stored = stored.where(F.col("datehour").isin(hours_of(fresh)) & F.col("load").isin(loads))
+        affected = stored.select(*FLAT_COLUMNS).unionByName(affected)
+    parquet_sink(hourly_consent_metrics(affected), metrics_path, partition_by=["datehour"], dynamic=True)
+    load = uuid.uuid4().hex
+    by_hour_layout(fresh.withColumn("load", F.lit(load))).write.mode("append").partitionBy("datehour").parquet(events_path)
+    ids.add(fresh, load)
+    ids.commit(load)
     return added
 
 

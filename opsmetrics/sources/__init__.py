@@ -1,6 +1,7 @@
 """Readers and writers: CSV, JSON Lines, Parquet (plain and hour-partitioned)
-and JDBC."""
+and JDBC; and the store of ids already counted."""
 
+from opsmetrics.sources.idstore import IdStore
 from opsmetrics.sources.jdbc import JdbcTable, embedded_database, jdbc_scan, jdbc_sink
 from opsmetrics.sources.files import (
     csv_scan,
@@ -13,6 +14,7 @@ from opsmetrics.sources.files import (
 )
 
 __all__ = [
+    "IdStore",
     "JdbcTable",
     "embedded_database",
     "jdbc_scan",

@@ -1,11 +1,12 @@
 """Event rows made up for these tests, on their way through storage and the hourly counts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from opsmetrics.functions import parse_consent_token
 from opsmetrics.plans import consent as C
 from opsmetrics.runtime import work_dir
-from opsmetrics.sources import parquet_scan, parquet_sink
+from opsmetrics.sources import IdStore, parquet_scan, parquet_sink
 
 EVENTS = "id string, type string, domain string, datehour string"
 
@@ -74,3 +75,43 @@ def test_merged_loads_add_up_in_the_hours_they_touch(spark):
     assert C.merge_load(spark, spark.createDataFrame([event("a", 6), event("c", 6)], RAW), store, metrics) == 1
     got = C.read_metrics_table(spark, metrics).orderBy("datehour").collect()
     assert [(r.datehour[-2:], r.pageviews) for r in got] == [("05", 1), ("06", 2)]
+
+
+def test_a_later_load_leaves_the_stored_ids_where_they_are(spark):
+    store = IdStore(spark, work_dir(spark, "ids"), buckets=8)
+    store.add(spark.range(1000).select(F.col("id").cast("string").alias("id")), "first")
+    new = spark.range(990, 1010).select(F.col("id").cast("string").alias("id"))
+    assert store.without_known(new, store.loads()).count() == 20  # not committed yet
+    store.commit("first")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = store.without_known(new, store.loads())
+        assert sorted(int(r.id) for r in left.collect()) == list(range(1000, 1010))
+        ran = left._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        # Only the new ids move.
+        assert "Bucketed: true" in ran and ran.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_stopped_load_is_redone(spark, monkeypatch):
+    store, metrics = work_dir(spark, "store"), work_dir(spark, "hour-metrics")
+    first, more = [event("a", 5)], [event("b", 5), event("c", 6)]
+    C.merge_load(spark, spark.createDataFrame(first, RAW), store, metrics)
+    with monkeypatch.context() as patch:
+        patch.setattr(IdStore, "commit", lambda self, load: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            C.merge_load(spark, spark.createDataFrame(more, RAW), store, metrics)
+    assert C.merge_load(spark, spark.createDataFrame([*first, *more, event("d", 5)], RAW), store, metrics) == 3
+    got = {r.datehour[-2:]: r.pageviews for r in C.read_metrics_table(spark, metrics).collect()}
+    assert got == {"05": 3, "06": 1}
+
+
+def test_a_damaged_table_is_not_taken_for_a_new_one(spark):
+    path = work_dir(spark, "damaged")
+    C.write_compacted(spark, spark.createDataFrame([event("a", 5)], RAW), path)
+    # Corrupted on purpose for this test.
+    spark.createDataFrame([("no Parquet at all",)], "value string").write.text(f"{path}/datehour=2024-03-04-06")
+    with pytest.raises(Exception, match="2024-03-04-06"):
+        C.write_compacted(spark, spark.createDataFrame([event("b", 7)], RAW), path)
