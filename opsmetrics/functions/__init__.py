@@ -16,7 +16,6 @@ from opsmetrics.functions.timefn import (
     epoch_to_date,
     epoch_to_local,
     epoch_to_timestamp,
-    floor_seconds,
     local_date,
     local_to_utc,
     parse_utc_datetime,
@@ -41,7 +40,6 @@ __all__ = [
     "epoch_to_date",
     "epoch_to_local",
     "epoch_to_timestamp",
-    "floor_seconds",
     "local_date",
     "local_to_utc",
     "parse_utc_datetime",

@@ -14,11 +14,6 @@ SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
 
-def floor_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a timestamp, rounded down."""
-    return F.unix_seconds(ts)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """``floor-seconds(end) - floor-seconds(start)``; may be zero or negative.
 

@@ -3,7 +3,7 @@
 from opsmetrics.operators.dedup import keep_first, keep_first_with_dropped
 from opsmetrics.operators.ranking import fill_missing, mode_by, top_k
 from opsmetrics.operators.sketches import approx_distinct, approx_quantiles
-from opsmetrics.operators.sequences import previous_value, running_total, sessionize_by_gap, tag_union, with_neighbours
+from opsmetrics.operators.sequences import running_total, sessionize_by_gap, state_totals, tag_union, with_neighbours
 
 __all__ = [
     "keep_first",
@@ -13,9 +13,9 @@ __all__ = [
     "top_k",
     "approx_distinct",
     "approx_quantiles",
-    "previous_value",
     "sessionize_by_gap",
     "tag_union",
     "running_total",
+    "state_totals",
     "with_neighbours",
 ]
