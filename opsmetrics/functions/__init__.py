@@ -1,7 +1,7 @@
 """Column -> Column helpers. All are built-in Spark expressions (JVM side,
 inside whole-stage code generation); none is a Python UDF."""
 
-from opsmetrics.functions.consent import ConsentToken, parse_consent_token
+from opsmetrics.functions.consent import ConsentToken, is_json_object, parse_consent_token
 from opsmetrics.functions.numeric import (
     duration_bucket,
     money_sum,
@@ -27,6 +27,7 @@ from opsmetrics.functions.timefn import (
 
 __all__ = [
     "ConsentToken",
+    "is_json_object",
     "parse_consent_token",
     "duration_bucket",
     "money_sum",

@@ -74,3 +74,8 @@ class ConsentToken:
 def parse_consent_token(token: Column) -> ConsentToken:
     """Parse a token column once and expose the derived columns."""
     return ConsentToken(F.try_parse_json(F.concat(F.lit("["), token, F.lit("]"))))
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON object and nothing else."""
+    return parse_consent_token(text).is_object

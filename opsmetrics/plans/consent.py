@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from opsmetrics.functions import parse_consent_token, parse_utc_datetime, ratio_half_up, utc_date
 from opsmetrics.operators import approx_distinct, approx_quantiles, keep_first, sessionize_by_gap, top_k
 from opsmetrics.runtime import checkpoint_root, path_exists, read_table, use_utc, work_dir
-from opsmetrics.sources import IdStore, json_scan, json_sink, parquet_sink, partitioned_scan
+from opsmetrics.sources import IdStore, csv_scan, csv_sink, json_scan, json_sink, parquet_sink, partitioned_scan
 
 # Declared schema of a raw event line; datehour comes from the directory name.
 EVENT_SCHEMA = (
@@ -124,10 +124,16 @@ def land_raw_events(events: DataFrame, raw_path: str) -> None:
 # The metrics job
 # ---------------------------------------------------------------------------
 
-def run_consent_metrics(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
+def run_consent_metrics(spark: SparkSession, raw_path: str, out_path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw hour directories, drop NULL ids, deduplicate across all hours,
-    and replace the Parquet metrics table at ``out_path``."""
-    metrics = hourly_consent_metrics(kept_events(read_raw_events(spark, raw_path)))
+    and replace the metrics at ``out_path``: a Parquet table, or with ``fmt='csv'``
+    one CSV file with a header. Returns them as written."""
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"metrics can be written as parquet or csv, not {fmt!r}")
+    metrics = hourly_consent_metrics(kept_events(read_raw_events(spark, raw_path))).select(*METRIC_COLUMNS)
+    if fmt == "csv":
+        csv_sink(metrics, out_path, single_file=True)
+        return csv_scan(spark, out_path, schema=metrics.schema)
     parquet_sink(metrics, out_path)
     return spark.read.parquet(out_path)
 
@@ -140,6 +146,13 @@ def consent_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_consent_metrics(spark, f"{base}/raw", f"{base}/metrics")
 
 
+def consent_metrics_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same metrics as one CSV file, for tools that can't read Parquet."""
+    base = work_dir(spark, "consent_metrics_csv")
+    land_raw_events(load_events(spark, data_dir), f"{base}/raw")
+    return run_consent_metrics(spark, f"{base}/raw", f"{base}/metrics", fmt="csv")
+
+
 KEPT_EVENTS_SQL = """
 kept AS (
   SELECT id, datetime, domain, type, user_id, country, token, datehour,

@@ -15,6 +15,7 @@ from opsmetrics.operators.sequences import running_total, with_neighbours
 from opsmetrics.plans.consent import (
     CONSENT_ASKED,
     CONSENT_GIVEN,
+    EVENT_SCHEMA,
     FLAT_COLUMNS,
     HAS_CONSENT_SQL,
     KEPT_EVENTS_SQL,
@@ -22,14 +23,15 @@ from opsmetrics.plans.consent import (
     PAGEVIEW,
     PARSED_DATETIME_SQL,
     by_hour_layout,
+    compact_events,
     flatten_events,
     kept_events,
     land_raw_events,
     load_events,
     read_raw_events,
 )
-from opsmetrics.runtime import work_dir
-from opsmetrics.sources import csv_scan, csv_sink, parquet_sink
+from opsmetrics.runtime import use_utc, work_dir
+from opsmetrics.sources import csv_scan, csv_sink, json_lines_scan, parquet_sink
 
 
 # ---------------------------------------------------------------------------
@@ -61,6 +63,76 @@ FROM consent_events
 """
 
 
+# ---------------------------------------------------------------------------
+# Deliveries with damaged lines
+# ---------------------------------------------------------------------------
+
+LINE_SCHEMA = EVENT_SCHEMA.removesuffix(", datehour string")
+
+
+def ingest_event_lines(spark: SparkSession, raw_path: str, events_path: str, unreadable_path: str) -> DataFrame:
+    """Replace the event table with the readable lines of the hour directories under ``raw_path``.
+
+    Events come typed: time, user fields and the consent flag. Lines that aren't a
+    complete JSON object go to a table of their own, with their hour and whole
+    text, so that they can be repaired and delivered again; that table is returned.
+    """
+    use_utc(spark)
+    lines = json_lines_scan(spark, raw_path, LINE_SCHEMA, "datehour string", broken="line")
+    parquet_sink(lines.where("line is not null").select("datehour", "line"), unreadable_path)
+    events = compact_events(flatten_events(lines.where("line is null")))
+    parquet_sink(by_hour_layout(events), events_path, partition_by=["datehour"])
+    return spark.read.schema("datehour string, line string").parquet(unreadable_path)
+
+
+# ---------------------------------------------------------------------------
+# Answers to consent notices
+# ---------------------------------------------------------------------------
+
+def notice_outcomes(kept: DataFrame) -> DataFrame:
+    """One row for each consent notice: whether the user agreed, refused or ignored it, and how fast.
+
+    A notice is answered if the user's next event about consent on the same site,
+    by time and then id, is an answer. Sites count alike in upper and lower case; events
+    without a site are one site, and those without a user or a readable time are left out.
+    """
+    about = kept.where(F.col("user_id").isNotNull() & F.col("type").isin(CONSENT_ASKED, CONSENT_GIVEN)).select(
+        "id", "user_id", F.lower("domain").alias("domain"), "type",
+        parse_utc_datetime(F.col("datetime")).alias("time"),
+        parse_consent_token(F.col("token")).has_consent.alias("agrees"),
+        F.coalesce(F.lower("domain"), F.lit("")).alias("_site"), F.col("domain").isNull().alias("_no_site"),
+    )
+    linked = with_neighbours(
+        about.where("time is not null"), ["user_id", "_site", "_no_site"], F.unix_seconds(utc_hour_start(F.col("time"))),
+        [("time", True), ("id", True)], nxt=["type", "time", "agrees"],
+    )
+    answered = F.coalesce(F.col("_next.type") == CONSENT_GIVEN, F.lit(False))
+    outcome = F.when(~answered, "ignored").when(F.col("_next.agrees"), "agreed").otherwise("refused")
+    seconds = F.when(answered, F.unix_seconds("_next.time") - F.unix_seconds("time"))
+    return linked.where(F.col("type") == CONSENT_ASKED).select(
+        "id", "user_id", "domain", F.col("time").alias("asked_at"), outcome.alias("outcome"), seconds.alias("seconds_to_answer")
+    )
+
+
+def consent_notice_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every consent notice shown."""
+    return notice_outcomes(kept_events(load_events(spark, data_dir)))
+
+
+CONSENT_NOTICE_OUTCOMES_SQL = f"""
+WITH {KEPT_EVENTS_SQL},
+e AS (SELECT id, user_id, lower(domain) AS domain, type, {PARSED_DATETIME_SQL} AS t, {HAS_CONSENT_SQL} AS agrees
+      FROM kept WHERE user_id IS NOT NULL AND type IN ('consent.asked', 'consent.given')),
+n AS (SELECT *, lead(type) OVER w AS next_type, lead(t) OVER w AS next_t, lead(agrees) OVER w AS next_agrees
+      FROM e WHERE t IS NOT NULL WINDOW w AS (PARTITION BY user_id, domain ORDER BY t, id))
+SELECT id, user_id, domain, t AS asked_at,
+       CASE WHEN next_type = 'consent.given' THEN CASE WHEN next_agrees THEN 'agreed' ELSE 'refused' END
+            ELSE 'ignored' END AS outcome,
+       CASE WHEN next_type = 'consent.given' THEN (epoch(next_t) - epoch(t))::BIGINT END AS seconds_to_answer
+FROM n WHERE type = 'consent.asked'
+"""
+
+
 # ---------------------------------------------------------------------------
 # Events of users who consent now
 # ---------------------------------------------------------------------------

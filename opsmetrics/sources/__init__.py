@@ -6,6 +6,7 @@ from opsmetrics.sources.jdbc import JdbcTable, embedded_database, jdbc_scan, jdb
 from opsmetrics.sources.files import (
     csv_scan,
     csv_sink,
+    json_lines_scan,
     json_scan,
     json_sink,
     parquet_scan,
@@ -21,6 +22,7 @@ __all__ = [
     "jdbc_sink",
     "csv_scan",
     "csv_sink",
+    "json_lines_scan",
     "json_scan",
     "json_sink",
     "parquet_scan",

@@ -12,8 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opsmetrics.functions import is_json_object
+
 Schema = StructType | str
 # Quotes are doubled inside quoted values. NULL is an empty field and the empty
 # string a quoted one.
@@ -66,6 +69,19 @@ def json_scan(spark: SparkSession, path: str, schema: Schema, fmt: str = "json")
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def json_lines_scan(spark: SparkSession, path: str, schema: Schema, partition_schema: str, broken: str) -> DataFrame:
+    """JSON Lines under a declared schema, beside the text of every line that can't be read.
+
+    Column ``broken`` holds the whole line where it isn't one complete JSON object,
+    and the other columns are then NULL; else it is NULL. ``partition_schema`` declares
+    the columns that come from directory names."""
+    lines = spark.read.schema(f"value string, {partition_schema}").text(path)
+    read = lines.withColumn("_readable", is_json_object(F.col("value")))
+    event = F.from_json(F.when(F.col("_readable"), F.col("value")), schema)
+    partitions = lines.columns[1:]
+    return read.select(event.alias("_event"), *partitions, F.when(~F.col("_readable"), F.col("value")).alias(broken)).select("_event.*", *partitions, broken)
+
+
 def json_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with JSON Lines files, optionally one directory per
     partition value."""

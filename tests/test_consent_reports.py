@@ -2,6 +2,7 @@
 
 import pytest
 
+from opsmetrics.plans import consent as C
 from opsmetrics.plans import consent_reports as R
 from opsmetrics.runtime import work_dir
 from tests.oracle import assert_same_rows
@@ -11,6 +12,8 @@ QUERIES = [
     (R.consented_events_job, R.CONSENTED_EVENTS_SQL),
     (R.user_consent_history, R.USER_CONSENT_HISTORY_SQL),
     (R.domain_consent_report_job, R.DOMAIN_REPORT_SQL),
+    (R.consent_notice_outcomes, R.CONSENT_NOTICE_OUTCOMES_SQL),
+    (C.consent_metrics_csv_job, C.CONSENT_METRICS_SQL),
 ]
 RAW = "id string, datetime string, domain string, type string, user struct<id:string,country:string,token:string>, datehour string"
 YES, NO = '{"purposes":{"enabled":["ads"]}}', '{"purposes":{"enabled":[]}}'
@@ -55,3 +58,16 @@ def test_domain_report_ties_and_names(spark):
     ]
     got = R.domain_report(R.kept_events(spark.createDataFrame(rows, RAW))).orderBy("domain").collect()
     assert [(r.domain, r.pageviews, r.users, r.top_country) for r in got] == [(None, 1, 0, None), ("a.example", 2, 2, "DE")]
+
+
+def test_broken_lines_are_set_aside_with_their_text(spark):
+    base = work_dir(spark, "lines")
+    good = '{"id":"1","datetime":"2024-03-04 05:00:00","type":"pageview","user":{"id":"u","token":"{broken"}}'
+    # Damaged on purpose for this test.
+    bad = [good[:-1], good + " x", "[" + good + "]", "null", "no json", good + good]
+    lines = spark.createDataFrame([(line, "2024-03-04-05") for line in [good, good, "{}", *bad]], "value string, datehour string")
+    lines.write.partitionBy("datehour").text(f"{base}/raw")
+    aside = R.ingest_event_lines(spark, f"{base}/raw", f"{base}/events", f"{base}/aside")
+    assert sorted(r.line for r in aside.collect()) == sorted(bad) and {r.datehour for r in aside.collect()} == {"2024-03-04-05"}
+    events = spark.read.parquet(f"{base}/events").collect()
+    assert sorted(r.id or "" for r in events) == ["", "1", "1"] and {r.user_id for r in events} == {"u", None}
