@@ -10,8 +10,10 @@ is meant for small, final reports only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,14 +38,27 @@ def csv_scan(
     ``infer`` asks for a type-inference pass.
 
     An empty field is NULL; a quoted empty field and texts such as NA or ``\\N`` stay
-    text. Quoted values may hold line breaks, so each file is read by one task:
-    large exports should come in many files."""
-    reader = spark.read.options(**CSV_FORMAT, multiLine=True, nullValue=_NEVER, emptyValue="")
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    elif infer:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    text. Quoted values may hold line breaks. A first pass finds the files that have
+    such values: those are each read by one task, all others in as many parts as
+    their size asks for."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value"))
+    # Quotes come in pairs, also those inside a value, so an odd number means that a value goes on.
+    goes_on = F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1
+    files = [(unquote(r.file), r.whole) for r in lines.groupBy("file").agg(F.bool_or(goes_on).alias("whole")).collect()]
+    kinds = {whole for _, whole in files} or {False}
+    if infer and schema is None:
+        schema = _csv_reader(spark, True in kinds).option("inferSchema", True).csv(path).schema
+    parts = []
+    for whole in sorted(kinds):
+        reader = _csv_reader(spark, whole)
+        if schema is not None:
+            reader = reader.schema(schema).option("enforceSchema", False)
+        parts.append(reader.csv(path if len(kinds) == 1 else [file for file, w in files if w == whole]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _csv_reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
+    return spark.read.options(**CSV_FORMAT, multiLine=whole_files, nullValue=_NEVER, emptyValue="")
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
