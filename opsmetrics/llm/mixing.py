@@ -74,10 +74,13 @@ def _time_of(share: Column) -> Column:
 
 
 def assign_positions(
-    docs: DataFrame, schedule: DataFrame, total_share: float = TOTAL_SHARE, max_repeats: int = MAX_REPEATS
+    docs: DataFrame, schedule: DataFrame, total_share: float = TOTAL_SHARE, max_repeats: int = MAX_REPEATS, size: Column | None = None
 ) -> DataFrame:
     """``docs`` with ``mix``: size, source_size, target, taken and positions.
 
+    ``size`` gives a document's size where ``docs`` comes without texts, so that they need not be moved; by default
+    the words of its text are counted. A column named ``mix`` is replaced.
+
     A source's documents form a line in the order of a hash of their ids, walked
     once for each repeat. Those whose middle lies before the source's target are
     taken, and the place of that middle, put through the inverse of the source's
@@ -89,6 +92,7 @@ def assign_positions(
     A NULL or empty text has size 0 and position of its place. Equal ids keep
     their own rows. All other columns pass through.
     """
+    docs = docs.drop("mix")
     # A bit of the hash beyond the chunk number orders the documents inside a chunk.
     place = F.xxhash64(F.col("doc_id"), F.lit("mix"))
     sized = docs.select(
@@ -96,7 +100,7 @@ def assign_positions(
         _key(F.col("source")).alias("key"),
         F.pmod(place, F.lit(CHUNKS)).alias("chunk"),
         place.alias("place"),
-        word_count(F.col("text")).alias("size"),
+        (word_count(F.col("text")) if size is None else size).alias("size"),
     )
     chunks = stored(sized.groupBy("key", "chunk").agg(F.sum("size").alias("chunk_size")), "mix-chunks")
     targets = source_targets(chunks.groupBy("key").agg(F.sum("chunk_size").alias("source_size")), schedule, total_share, max_repeats)
@@ -130,7 +134,7 @@ def assign_positions(
 
 
 def training_order(assigned: DataFrame) -> DataFrame:
-    """One row for each time a document is taken, range-sorted by ``position``."""
+    """One row for each time a document is taken, range-sorted by ``position``, which replaces a column of that name."""
     taken = assigned.withColumn("position", F.explode("mix.positions")).drop("mix")
     return taken.orderBy("position", "doc_id")
 
@@ -155,6 +159,6 @@ def weight_schedule(docs: DataFrame, cycle: tuple[float, ...] = WEIGHT_CYCLE) ->
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the mix takes of every document, in training order."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
-    mixed = assign_positions(docs, weight_schedule(docs))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    mixed = assign_positions(docs, weight_schedule(docs), size=F.col("words"))
     return mixed.select("doc_id", "mix.*").orderBy("positions", "doc_id")

@@ -203,3 +203,16 @@ def test_repeated_and_missing_keys_keep_their_rows(spark):
     turns = [(None, 0, "user", "q"), (None, 1, "assistant", "a"), (7, 0, "user", "r")]
     chats = chat.formatted_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     assert {(r.conv_id, r.n_turns) for r in chats} == {(None, 2), (7, 1)}
+
+
+def test_mix_replaces_columns_of_its_names_and_takes_given_sizes(spark):
+    rows = [(i, "one two" if i % 2 else None, "ab"[i % 2], "clash", "clash") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix string, position string")
+    schedule = mixing.weight_schedule(docs)
+    by_text = mixing.assign_positions(docs, schedule)
+    assert by_text.columns == ["doc_id", "text", "source", "position", "mix"]
+    assert {type(r.position) for r in mixing.training_order(by_text).collect()} == {float}
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("n"))
+    given = mixing.assign_positions(sizes, schedule, size=F.col("n"))
+    assert sorted(given.select("doc_id", "mix").collect()) == sorted(by_text.select("doc_id", "mix").collect())
+    assert mixing.assign_positions(docs.limit(0), mixing.weight_schedule(docs.limit(0))).count() == 0
