@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.functions import duration_bucket, money_sum, seconds_between, utc_date, utc_hour, utc_hour_start
-from opsmetrics.operators import approx_quantiles, mode_by, top_k
+from opsmetrics.operators import approx_quantiles, mode_by, running_total, top_k
 from opsmetrics.runtime import checkpoint_root, read_table, use_utc, work_dir
 from opsmetrics.sources import csv_scan, csv_sink, parquet_sink
 
@@ -506,6 +506,59 @@ FROM c LEFT JOIN taxi_zones z ON z.locationid = c.zone_id
 # Zone list as CSV, and the whole trip job
 # ---------------------------------------------------------------------------
 
+def cabs_on_road(trips: DataFrame) -> DataFrame:
+    """Per UTC hour: the most trips under way at one moment, the first such moment, and the mean.
+
+    A trip is under way from its pickup up to, not including, its drop-off. It is cut at
+    full hours. Only the sum of all pickups and drop-offs at a moment goes into the
+    running count, which is taken minute by minute, so a busy hour is spread over many tasks.
+    """
+    first, last = utc_hour_start(F.col(PICKUP)), utc_hour_start(F.col(DROPOFF))
+    hour = F.explode(F.sequence(first, last, F.expr("interval 1 hour")))
+    pieces = trips.where(F.col(DROPOFF) > F.col(PICKUP)).select(F.unix_micros(PICKUP).alias("start"), F.unix_micros(DROPOFF).alias("stop"), hour.alias("hour"))
+    opens = F.unix_micros("hour")
+    pieces = pieces.select("hour", F.greatest("start", opens).alias("start"), F.least("stop", opens + HOUR_MICROS).alias("stop")).where("start < stop")
+    moves = F.explode(F.array(
+        F.struct(F.col("start").alias("moment"), F.lit(1).alias("change"), (F.col("stop") - F.col("start")).alias("micros")),
+        F.struct(F.col("stop").alias("moment"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("micros")),
+    ))
+    moments = pieces.select("hour", moves.alias("move")).groupBy("hour", "move.moment").agg(
+        F.sum("move.change").alias("change"), F.sum("move.micros").alias("micros")
+    )
+    moments = moments.withColumn("_minute", F.floor(F.col("moment") / 60_000_000))
+    counted = running_total(moments, ["hour"], "_minute", [("moment", True)], {"cabs": F.col("change")})
+    peak = F.min(F.struct((-F.col("cabs")).alias("n"), "moment"))
+    hours = counted.groupBy("hour").agg(peak.alias("peak"), (F.sum("micros") / HOUR_MICROS).alias("mean_cabs"))
+    return hours.select("hour", (-F.col("peak.n")).alias("peak_cabs"), F.timestamp_micros("peak.moment").alias("peak_time"), "mean_cabs")
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def cabs_on_road_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cabs carry passengers in each hour, at the peak and on average."""
+    clean, _ = quarantine_trips(load_trips(spark, data_dir), load_zones(spark, data_dir))
+    return cabs_on_road(clean)
+
+
+CABS_ON_ROAD_SQL = f"""
+WITH t AS (
+  SELECT epoch_us({PICKUP}) AS a, epoch_us({DROPOFF}) AS b FROM taxi_trips
+  WHERE {PICKUP} >= TIMESTAMPTZ '2024-03-04 00:00:00+00' AND {PICKUP} < TIMESTAMPTZ '2024-03-11 00:00:00+00'
+    AND {_secs_sql()} > 0 AND {_secs_sql()} <= 86400
+    AND pulocationid IN (SELECT locationid FROM taxi_zones) AND dolocationid IN (SELECT locationid FROM taxi_zones)),
+p AS (SELECT unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) AS h, a, b FROM t),
+q AS (SELECT h, greatest(a, h * 3600000000) AS a, least(b, (h + 1) * 3600000000) AS b FROM p),
+m AS (SELECT h, a AS moment, 1 AS d FROM q UNION ALL SELECT h, b, -1 FROM q),
+n AS (SELECT h, moment, sum(sum(d)) OVER (PARTITION BY h ORDER BY moment) AS cabs FROM m GROUP BY h, moment),
+k AS (SELECT h, max(cabs) AS peak FROM n GROUP BY h)
+SELECT to_timestamp(k.h * 3600) AS hour, k.peak::BIGINT AS peak_cabs,
+       (SELECT make_timestamptz(min(n.moment)) FROM n WHERE n.h = k.h AND n.cabs = k.peak) AS peak_time,
+       (SELECT sum(q.b - q.a) / 3600000000.0 FROM q WHERE q.h = k.h)::DOUBLE AS mean_cabs
+FROM k
+"""
+
+
 def zone_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the zone list as a CSV with a header and read it back with
     type inference; literal ``NA``/``N/A``/``Unknown`` stay text."""

@@ -24,6 +24,7 @@ UNORDERED = [
     (T.pickup_zone_daily_revenue, T.PICKUP_ZONE_DAILY_REVENUE_SQL),
     (T.trip_validation_quarantine, T.TRIP_VALIDATION_QUARANTINE_SQL),
     (T.zone_list_scan, T.ZONE_LIST_SCAN_SQL),
+    (T.cabs_on_road_job, T.CABS_ON_ROAD_SQL),
     (T.zone_hourly_cab_balance, T.ZONE_HOURLY_CAB_BALANCE_SQL),
     (T.trip_analytics_job, T.TRIP_ANALYTICS_JOB_SQL),
     (T.trip_quarantine_summary, T.TRIP_QUARANTINE_SUMMARY_SQL),
