@@ -142,18 +142,23 @@ def benchmark_overlaps(
 
     The benchmark is joined in blocks of ``block_words``, each broadcast to one
     pass over the documents, so memory is bounded however long the benchmark is
-    and no document text is shuffled. Items of equal text are reported under the
-    smallest item_id. Items of under five words, NULL and empty texts match
+    and no document text is shuffled. Items of equal text are searched for once, and
+    each is reported. Items of under five words, NULL and empty texts match
     nothing; rows without a doc_id are skipped; other columns are ignored.
     """
     spark = docs.sparkSession
-    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).groupBy("text").agg(F.min("item_id").alias("item_id"))
+    named = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
+    items = named.groupBy("text").agg(F.min("item_id").alias("item_id"))
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     found = [
         texts.mapInPandas(_scan(spark.sparkContext.broadcast(block), min_words, min_similarity), SCHEMA)
         for block in _blocks(items, block_words)
     ]
-    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], SCHEMA)
+    if not found:
+        return spark.createDataFrame([], SCHEMA)
+    equal = named.join(items.withColumnRenamed("item_id", "searched_id"), "text").select(F.col("item_id").cast("long").alias("item_id"), "searched_id")
+    hits = reduce(DataFrame.unionByName, found).withColumnRenamed("item_id", "searched_id")
+    return hits.join(equal, "searched_id").select("doc_id", "item_id", "first_word", "end_word", "same_words")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -152,3 +152,13 @@ def test_secret_scan_of_odd_rows_and_redaction(spark):
     got = secret_scan.scan_secrets(spark.createDataFrame(rows, SCHEMA).withColumn("spans", F.lit(1)), redact=True)
     texts = {r.doc_id: (r.secrets.text, len(r.secrets.spans)) for r in got.collect()}
     assert got.count() == 6 and texts[1] == (None, 0) and texts[2] == ("", 0) and texts[3] == ("a [secret] b", 1)
+
+
+def test_equal_benchmark_items_are_all_reported(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve"
+    items = spark.createDataFrame([(7, item), (3, item), (3, item), (5, "something else that no document has in it at all"), (None, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"Start. {item} End."), (2, "nothing here"), (1, "nor here")], "doc_id long, text string")
+    found = decontamination.benchmark_overlaps(docs, items)
+    assert sorted((r.doc_id, r.item_id, r.same_words) for r in found.collect()) == [(1, 3, 12), (1, 7, 12)]
+    assert decontamination.benchmark_overlaps(docs, items.limit(0)).count() == 0
+    assert decontamination.benchmark_overlaps(docs.limit(0), items).count() == 0
