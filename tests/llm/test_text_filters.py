@@ -76,7 +76,7 @@ def test_overlaps_survive_changed_words(spark, block_words):
     bench = spark.createDataFrame([(i, ", ".join(t)) for i, t in enumerate(items)] + [(9, ", ".join(items[3])), (8, None), (7, "")], "item_id long, text string")
     found = decontamination.benchmark_overlaps(table, bench, block_words=block_words)
     got = {(r.doc_id, r.item_id) for r in found.collect()}
-    want = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if brute_overlap(doc, item, 10, 0.8)}
+    want = {(d, i) for d, doc in enumerate(docs) for i, item in [*enumerate(items), (9, items[3])] if brute_overlap(doc, item, 10, 0.8)}
     assert len(want) > 10 and got == want
     assert decontamination.benchmark_overlaps(table, bench.where("item_id = 8")).count() == 0
 
