@@ -17,6 +17,8 @@ VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 #: Distinct pre-tokens whose counts a task remembers before it starts afresh.
 MAX_KNOWN = 500_000
+#: Longer pre-tokens, such as whole texts without spaces, are counted each time, so what a task remembers stays small.
+LONGEST_KNOWN = 100
 
 #: A single space between two other characters always opens a new pre-token, which no merge crosses.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -57,6 +59,9 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
                 for piece in new:
                     pieces[piece] = len(tokenizer.encode(piece, add_special_tokens=False))
                 counts.append(pieces[first] + sum([pieces[" " + r] for r in rest]))
+                for piece in new:
+                    if len(piece) > LONGEST_KNOWN:
+                        del pieces[piece]
             yield pd.Series(counts, dtype="int64")
 
     return docs.withColumn("n_tokens", tokens("text"))

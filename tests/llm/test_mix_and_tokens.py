@@ -216,3 +216,13 @@ def test_mix_replaces_columns_of_its_names_and_takes_given_sizes(spark):
     given = mixing.assign_positions(sizes, schedule, size=F.col("n"))
     assert sorted(given.select("doc_id", "mix").collect()) == sorted(by_text.select("doc_id", "mix").collect())
     assert mixing.assign_positions(docs.limit(0), mixing.weight_schedule(docs.limit(0))).count() == 0
+
+
+def test_long_texts_without_spaces_count_each_time(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    texts = ["長い文章" * 200, "長い文章" * 200, "x" * 101 + " " + "y" * 100, "x" * 101, None, "a " + "z" * 5000 + " b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    tokenizer = Tokenizer.from_file(path)
+    want = [len(tokenizer.encode(t or "", add_special_tokens=False)) for t in texts]
+    assert [r.n_tokens for r in token_counts.count_tokens(docs, path).orderBy("doc_id").collect()] == want
+    assert token_counts.count_tokens(docs.limit(0), path).count() == 0
