@@ -45,6 +45,7 @@ METRIC_COLUMNS = [
     "consents_given", "consents_given_with_consent",
     "avg_pageviews_per_user",
 ]
+METRIC_GROUP = METRIC_COLUMNS[:3]
 
 
 # ---------------------------------------------------------------------------
@@ -78,27 +79,26 @@ def datehour_start(datehour: Column) -> Column:
     return F.try_to_timestamp(F.concat(datehour, F.lit("Z")), F.lit("yyyy-MM-dd-HHX"))
 
 
+def event_counts() -> list[Column]:
+    """How many pageviews, questions and consents, each also with consent only. They add up."""
+    has_consent = parse_consent_token(F.col("token")).has_consent
+    typ = F.col("type")
+    counts = []
+    for kind, name in ((PAGEVIEW, "pageviews"), (CONSENT_ASKED, "consents_asked"), (CONSENT_GIVEN, "consents_given")):
+        counts += [F.count_if(typ == kind).alias(name), F.count_if((typ == kind) & has_consent).alias(f"{name}_with_consent")]
+    return counts
+
+
 def hourly_consent_metrics(kept: DataFrame) -> DataFrame:
     """Per (datehour, domain, country): pageview / consent.asked /
     consent.given counts, each also restricted to events with consent, and
     pageviews per distinct user (rounded half up to 2 places)."""
-    has_consent = parse_consent_token(F.col("token")).has_consent
-    typ = F.col("type")
+    return _with_average(kept.groupBy(*METRIC_GROUP).agg(*event_counts(), F.count_distinct("user_id").alias("users")))
 
-    def counts(kind: str, name: str) -> list[Column]:
-        return [
-            F.count_if(typ == kind).alias(name),
-            F.count_if((typ == kind) & has_consent).alias(f"{name}_with_consent"),
-        ]
 
-    grouped = kept.groupBy("datehour", "domain", "country").agg(
-        *counts(PAGEVIEW, "pageviews"),
-        *counts(CONSENT_ASKED, "consents_asked"),
-        *counts(CONSENT_GIVEN, "consents_given"),
-        F.count_distinct("user_id").alias("_users"),
-    )
-    avg = ratio_half_up(F.col("pageviews"), F.col("_users"), 2).alias("avg_pageviews_per_user")
-    return grouped.select(*METRIC_COLUMNS[:-1], avg)
+def _with_average(counted: DataFrame) -> DataFrame:
+    avg = ratio_half_up(F.col("pageviews"), F.col("users"), 2).alias("avg_pageviews_per_user")
+    return counted.select(*METRIC_COLUMNS[:-1], avg)
 
 
 def read_raw_events(spark: SparkSession, raw_path: str) -> DataFrame:
@@ -801,6 +801,8 @@ KEPT_SCHEMA = (
     "id string, datetime string, domain string, type string, user_id string, "
     "country string, token string, datehour string"
 )
+USERS_SCHEMA = "domain string, country string, user_id string"
+COUNTS_SCHEMA = "domain string, country string, " + ", ".join(f"{c} bigint" for c in [*METRIC_COLUMNS[3:-1], "users"])
 METRICS_SCHEMA = (
     "domain string, country string, pageviews bigint, pageviews_with_consent bigint, "
     "consents_asked bigint, consents_asked_with_consent bigint, consents_given bigint, "
@@ -808,7 +810,7 @@ METRICS_SCHEMA = (
 )
 
 
-def _read_store(spark: SparkSession, path: str, schema: str = KEPT_SCHEMA) -> DataFrame | None:
+def _read_store(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """A stored event table, or None before the first load wrote it."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
@@ -816,31 +818,47 @@ def _read_store(spark: SparkSession, path: str, schema: str = KEPT_SCHEMA) -> Da
 def merge_load(spark: SparkSession, events: DataFrame, store_path: str, metrics_path: str) -> int:
     """Merge one load of raw events into the metrics table.
 
-    ``store_path`` keeps every event already counted, by hour, and their ids in
-    buckets. A load keeps its own first copy of each new id, drops ids that an
-    earlier load brought, recomputes the metrics of every hour it touches from
-    the store plus the new events, and replaces only those hour partitions of
-    ``metrics_path``. Its events count as stored only once all is written, so a
-    load stopped midway is simply redone, and one whose ids are all known changes
-    nothing. Returns the number of new events.
+    No event is stored, only what later loads need: the ids already counted, in
+    buckets; the users seen in each hour, domain and country; and, for each load, its
+    counts and how many users it was the first to bring. These add up, so the
+    hours that a load touches are brought up to date without their earlier events.
+
+    A load keeps its own first copy of each new id and drops ids that an earlier
+    load brought. Only the touched hour partitions of ``metrics_path`` are replaced. A
+    load counts as stored only once all is written, so one stopped midway is simply
+    redone, and one whose ids are all known changes nothing. Returns the number of
+    new events.
     """
     use_utc(spark)
     checkpoint_root(spark)
-    ids, events_path = IdStore(spark, f"{store_path}/known"), f"{store_path}/events"
-    loads = ids.loads()
+    ids, counts_path, users_path = IdStore(spark, f"{store_path}/known"), f"{store_path}/counts", f"{store_path}/users"
+    loads, load = ids.loads(), uuid.uuid4().hex
     fresh = ids.without_known(kept_events(events), loads).checkpoint(eager=True)
     added = fresh.count()
     if added == 0:
         return 0
-    affected = fresh.select(*FLAT_COLUMNS)
+    # As literals, so that only the directories of these hours are read.
+    touched = F.col("datehour").isin(hours_of(fresh)) | F.col("datehour").isNull()
+
+    def stored(path: str, schema: str, of_loads: list[str]) -> DataFrame:
+        return spark.read.schema(f"{schema}, datehour string, load string").parquet(path).where(touched & F.col("load").isin(of_loads))
+
+    def store(rows: DataFrame, path: str) -> None:
+        rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("datehour", "load").parquet(path)
+
+    users = fresh.where("user_id IS NOT NULL").select(*METRIC_GROUP, "user_id", F.lit(True).alias("new"))
     if loads:
-        # As literals, so that only the directories of these hours are read.
-        stored = spark.read.schema(f"{KEPT_SCHEMA}, load string").parquet(events_path)
-        stored = stored.where(F.col("datehour").isin(hours_of(fresh)) & F.col("load").isin(loads))
-        affected = stored.select(*FLAT_COLUMNS).unionByName(affected)
-    parquet_sink(hourly_consent_metrics(affected), metrics_path, partition_by=["datehour"], dynamic=True)
-    load = uuid.uuid4().hex
-    by_hour_layout(fresh.withColumn("load", F.lit(load))).write.mode("append").partitionBy("datehour").parquet(events_path)
+        users = users.unionByName(stored(users_path, USERS_SCHEMA, loads).select(*METRIC_GROUP, "user_id", F.lit(False).alias("new")))
+    first_seen = users.groupBy(*METRIC_GROUP, "user_id").agg(F.bool_and("new").alias("new")).where("new").drop("new")
+    store(first_seen.repartitionByRange("datehour", "user_id"), users_path)
+    new_users = stored(users_path, USERS_SCHEMA, [load]).groupBy(*METRIC_GROUP).agg(F.count("*").alias("users"))
+    counts = fresh.groupBy(*METRIC_GROUP).agg(*event_counts())
+    store(counts.unionByName(new_users, allowMissingColumns=True).repartitionByRange("datehour"), counts_path)
+
+    names = [*METRIC_COLUMNS[3:-1], "users"]
+    parts = stored(counts_path, COUNTS_SCHEMA, [*loads, load]).groupBy(*METRIC_GROUP)
+    merged = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+    parquet_sink(_with_average(merged), metrics_path, partition_by=["datehour"], dynamic=True)
     ids.add(fresh, load)
     ids.commit(load)
     return added
@@ -894,14 +912,7 @@ def hourly_partials(kept: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     mergeable HyperLogLog sketch of the group's users. Counts add up across
     hours exactly; sketches merge, so days, weeks or any set of hours can be
     rolled up without rereading events."""
-    has_consent = parse_consent_token(F.col("token")).has_consent
-    typ = F.col("type")
-    aggs = []
-    for kind, name in ((PAGEVIEW, "pageviews"), (CONSENT_ASKED, "consents_asked"), (CONSENT_GIVEN, "consents_given")):
-        aggs += [F.count_if(typ == kind).alias(name), F.count_if((typ == kind) & has_consent).alias(f"{name}_with_consent")]
-    return kept.groupBy("datehour", "domain", "country").agg(
-        *aggs, F.hll_sketch_agg(F.col("user_id"), lg_k).alias("users_sketch")
-    )
+    return kept.groupBy(*METRIC_GROUP).agg(*event_counts(), F.hll_sketch_agg(F.col("user_id"), lg_k).alias("users_sketch"))
 
 
 def daily_rollup(partials: DataFrame) -> DataFrame:

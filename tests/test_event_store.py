@@ -77,6 +77,29 @@ def test_merged_loads_add_up_in_the_hours_they_touch(spark):
     assert [(r.datehour[-2:], r.pageviews) for r in got] == [("05", 1), ("06", 2)]
 
 
+def test_users_of_earlier_loads_count_once_without_their_events(spark):
+    store, metrics = work_dir(spark, "store"), work_dir(spark, "hour-metrics")
+
+    def view(id_, user, hour="2024-03-04-05", domain="a.example"):
+        return (id_, "2024-03-04 05:10:00", domain, "pageview", (user, "DE", None), hour)
+
+    loads = [
+        [view("1", "u"), view("2", "u"), view("3", None), view("4", "v", domain=None), view("5", "w", hour=None)],
+        [view("6", "u"), view("7", "v"), view("1", "x"), view("8", "v", domain=None), view("9", "w", hour=None)],
+        [view("10", None), view("11", "v"), view("12", "u", hour="2024-03-04-06")],
+    ]
+    for rows in loads:
+        C.merge_load(spark, spark.createDataFrame(rows, RAW), store, metrics)
+    got = {(r.datehour, r.domain): (r.pageviews, r.avg_pageviews_per_user) for r in C.read_metrics_table(spark, metrics).collect()}
+    assert got == {
+        ("2024-03-04-05", "a.example"): (7, 3.5), ("2024-03-04-05", None): (2, 2.0),
+        (None, "a.example"): (2, 2.0), ("2024-03-04-06", "a.example"): (1, 1.0),
+    }
+    everything = spark.createDataFrame([row for rows in loads for row in rows if row != loads[1][2]], RAW)
+    assert sorted(map(str, C.read_metrics_table(spark, metrics).collect())) == sorted(
+        map(str, C.hourly_consent_metrics(C.kept_events(everything)).collect()))
+
+
 def test_a_later_load_leaves_the_stored_ids_where_they_are(spark):
     store = IdStore(spark, work_dir(spark, "ids"), buckets=8)
     store.add(spark.range(1000).select(F.col("id").cast("string").alias("id")), "first")
