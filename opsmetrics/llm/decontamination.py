@@ -15,6 +15,9 @@ from opsmetrics.runtime import read_table
 
 #: Word positions that a seed compares; the gaps may hold any word.
 MASKS = ((0, 1, 3, 4), (0, 1, 3, 5), (0, 3, 5, 6))
+#: Adjacent words that a seed compares for items of so many words. Those of one to four
+#: words must match whole; in five to seven, the seeds above miss some changed words.
+SHORT_ITEM_SEEDS = {1: 1, 2: 2, 3: 3, 4: 4, 5: 3, 6: 3, 7: 3}
 MIN_WORDS = 10
 MIN_SIMILARITY = 0.8
 #: Words of benchmark text sent to the tasks at once (about 100 MB at most).
@@ -24,6 +27,8 @@ SCHEMA = "doc_id long, item_id long, first_word int, end_word int, same_words in
 _WORD = re.compile(r"\w+")
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 _FILTER_BITS = 22
+#: Matching pairs of seeds that are held at once.
+_PAIRS = 2_000_000
 
 
 def _word_hashes(text: str | None) -> np.ndarray:
@@ -37,7 +42,7 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     if n <= 0:
         return words[:0]
     total = np.zeros(n, np.uint64)
-    for offset, factor in zip(mask, _FACTORS, strict=True):
+    for offset, factor in zip(mask, _FACTORS):
         total += (words[offset : offset + n] ^ (words[offset : offset + n] >> np.uint64(31))) * factor
     return total ^ (total >> np.uint64(29))
 
@@ -59,27 +64,47 @@ class _ItemIndex:
         self.ids = [i for i, _ in items]
         self.words = [_word_hashes(text) for _, text in items]
         self.by_mask = []
-        for mask in MASKS:
-            seeds = [_seeds(w, mask) for w in self.words]
-            keys = np.concatenate([*seeds, np.zeros(0, np.uint64)])
-            item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
-            at = np.concatenate([*(np.arange(len(s)) for s in seeds), np.zeros(0, np.int64)]).astype(np.int64)
+        sizes = np.array([len(w) for w in self.words])
+        own = np.array([SHORT_ITEM_SEEDS.get(n, 0) for n in sizes])
+        chosen = [(mask, sizes >= 5) for mask in MASKS] + [(tuple(range(n)), own == n) for n in sorted({*SHORT_ITEM_SEEDS.values()})]
+        for mask, used in chosen:
+            if not used.any():
+                continue
+            which = np.flatnonzero(used)
+            seeds = [_seeds(self.words[i], mask) for i in which]
+            keys = np.concatenate(seeds)
+            item = np.repeat(which, [len(s) for s in seeds])
+            at = np.concatenate([np.arange(len(s)) for s in seeds])
+            again = (at > 0) & (keys == np.roll(keys, 1))
             order = np.argsort(keys, kind="stable")
             maybe = np.zeros(1 << _FILTER_BITS, bool)
             maybe[keys >> np.uint64(64 - _FILTER_BITS)] = True
-            self.by_mask.append((mask, keys[order], item[order], at[order], maybe))
+            self.by_mask.append((mask, maybe, [(keys[o], item[o], at[o]) for o in (order, order[~again[order]])]))
 
     def alignments(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (item, start of the item in ``words``) at which a seed agrees."""
-        found = []
-        for mask, keys, item, at, maybe in self.by_mask:
+        """Distinct (item, start of the item in ``words``) at which a seed agrees.
+
+        Where a seed equals the one before it, both in the text and in the item, the
+        pair before has given the same alignment already. So a word repeated over
+        and over costs a pair for each position, not for every two positions.
+        """
+        shift = max(map(len, self.words))  # an item may start before the words do
+        width = len(words) + shift + 1
+        found = [np.zeros(0, np.int64)]
+        for mask, maybe, (every, first_of_run) in self.by_mask:
             seeds = _seeds(words, mask)
             where = np.flatnonzero(maybe[seeds >> np.uint64(64 - _FILTER_BITS)])
-            low, high = np.searchsorted(keys, seeds[where]), np.searchsorted(keys, seeds[where], side="right")
-            counts = high - low
-            row = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            found.append(np.stack([item[row], np.repeat(where, counts) - at[row]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+            again = (where > 0) & (seeds[where] == seeds[where - 1])
+            for at_words, (keys, item, at) in ((where[~again], every), (where[again], first_of_run)):
+                low, high = np.searchsorted(keys, seeds[at_words]), np.searchsorted(keys, seeds[at_words], side="right")
+                pairs = np.cumsum(high - low)
+                cuts = np.searchsorted(pairs, np.arange(_PAIRS, pairs[-1] if len(pairs) else 0, _PAIRS))
+                for part, start, end in zip(*(np.split(a, cuts) for a in (at_words, low, high)), strict=True):
+                    counts = end - start
+                    row = np.repeat(start, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                    found.append(np.unique(item[row] * width + np.repeat(part, counts) - at[row] + shift))
+        item, start = np.divmod(np.unique(np.concatenate(found)), width)
+        return np.stack([item, start - shift], axis=1)
 
 
 def _scan(items, min_words: int, min_similarity: float):
@@ -96,10 +121,13 @@ def _scan(items, min_words: int, min_similarity: float):
                 # An alignment may touch several short texts of the batch.
                 doc = int(np.searchsorted(ends, max(start, 0), side="right"))
                 while doc < len(texts) and (begin := int(ends[doc]) - len(texts[doc])) < start + len(own):
+                    if best.get((doc, item), (0,))[0] == len(own):
+                        doc += 1  # all of it was found further up
+                        continue
                     low, high = max(start, begin), min(start + len(own), int(ends[doc]))
                     same = words[low:high] == own[low - start : high - start]
                     a, b = longest_overlap(same, min_similarity)
-                    if b - a >= max(5, min(min_words, len(own))):
+                    if b - a >= min(len(own), max(5, min_words)):
                         hit = (int(same[a:b].sum()), -(low - begin + a), low - begin + b)
                         best[doc, item] = max(hit, best.get((doc, item), hit))
                     doc += 1
@@ -143,8 +171,8 @@ def benchmark_overlaps(
     The benchmark is joined in blocks of ``block_words``, each broadcast to one
     pass over the documents, so memory is bounded however long the benchmark is
     and no document text is shuffled. Items of equal text are searched for once, and
-    each is reported. Items of under five words, NULL and empty texts match
-    nothing; rows without a doc_id are skipped; other columns are ignored.
+    each is reported. Items of under five words match where they occur unchanged.
+    NULL and empty texts match nothing; of rows that share a doc_id each is searched; rows without a doc_id are skipped; other columns are ignored.
     """
     spark = docs.sparkSession
     named = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()

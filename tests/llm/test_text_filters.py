@@ -48,7 +48,7 @@ def test_toxicity_without_labels_and_on_odd_texts(spark):
 
 def brute_overlap(doc, item, min_words, similarity):
     """Whether some alignment has a long enough, similar enough stretch."""
-    need = max(5, min(min_words, len(item)))
+    need = min(len(item), max(5, min_words))
     for shift in range(-len(item), len(doc)):
         same = [0 <= i + shift < len(doc) and doc[i + shift] == w for i, w in enumerate(item)]
         inside = [i for i in range(len(item)) if 0 <= i + shift < len(doc)]
@@ -81,6 +81,27 @@ def test_overlaps_survive_changed_words(spark, block_words):
     assert decontamination.benchmark_overlaps(table, bench.where("item_id = 8")).count() == 0
 
 
+def test_short_items_and_repeated_words_overlap_as_by_brute_force(spark):
+    rng = random.Random(11)
+    items = [words(rng, n, "item") for n in (1, 2, 3, 4, 5, 6, 7, 8)] + [["ha"] * 30, ["ha", "ho"] * 8, ["x", *["ha"] * 6]]
+    docs = [["ha"] * 90, ["ho", "ha"] * 40, ["ha"] * 4, [*["ha"] * 3, "x", *["ha"] * 5, "he", *["ha"] * 9]]
+    for item in items[:8]:
+        docs.append(words(rng, 5) + item + words(rng, 5))
+        for at in range(len(item)):
+            docs.append(words(rng, rng.choice([0, 5])) + [*item[:at], "changed", *item[at + 1 :]] + words(rng, rng.choice([0, 5])))
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], SCHEMA)
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(table, bench).collect()}
+    assert got == {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if brute_overlap(doc, item, 10, 0.8)}
+
+
+def test_long_texts_of_one_word_stay_cheap():
+    index = decontamination._ItemIndex([(1, "la " * 500), (2, "la di " * 100)])
+    found = index.alignments(decontamination._word_hashes("la " * 200_000))
+    # Every start of the first item that leaves room for a seed, and none of the second's.
+    assert (found[:, 0] == 0).all() and 200_000 <= len(found) <= 200_500
+
+
 # Credentials below are made up for the tests.
 KEY = "AKIA" + "Q" * 16
 
