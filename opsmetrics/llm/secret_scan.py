@@ -264,12 +264,13 @@ def redacted(text: str | None, spans: list[Span], mark: str = "[secret]") -> str
     return "".join([*parts, text[at:]])
 
 
-def scan_secrets(docs: DataFrame, redact: bool = False) -> DataFrame:
-    """``docs`` with ``secrets``: plain and all spans in code points, ends exclusive.
+def scan_secrets(docs: DataFrame, redact: bool = False, column: str = "secrets") -> DataFrame:
+    """``docs`` with ``column``: plain and all spans in code points, ends exclusive.
 
-    With ``redact``, ``secrets.text`` is the text with all of them replaced. NULL
+    With ``redact``, its field ``text`` is the text with all of them replaced. NULL
     and empty texts have no secrets and stay as they are; every row and column is
-    kept. Spans found under an encoding may lie inside one another.
+    kept, but for an earlier one named like ``column``. Spans found under an encoding may
+    lie inside one another.
     """
 
     @F.pandas_udf(f"plain {SPAN}, spans {SPAN}, text string")
@@ -284,7 +285,7 @@ def scan_secrets(docs: DataFrame, redact: bool = False) -> DataFrame:
             ))
         return pd.DataFrame(rows, columns=["plain", "spans", "text"])
 
-    return docs.withColumn("secrets", scan("text"))
+    return docs.withColumn(column, scan("text"))
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

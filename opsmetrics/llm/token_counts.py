@@ -40,7 +40,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
     sums those counts over the text. A string of a special token inside a text is
     that token; no begin or end tokens are added. NULL and empty texts have none.
     The vocabulary is read once here and sent to the tasks, so it needs to exist on
-    this machine only. Every row and column is kept.
+    this machine only. Every row and column is kept, but for an earlier ``n_tokens``.
     """
     spec = docs.sparkSession.sparkContext.broadcast(_spec(vocabulary))
 

@@ -15,8 +15,8 @@ def test_pipeline_keeps_clean_documents(spark):
     toxic = {100 + i: f"{text(20)} idiot moron scum {text(5)}" for i in range(12)}
     texts = clean | toxic | {200: clean[3] + "", 201: f"{text(9)} {passage} end", 202: f"{text(40)} {key}", 203: None, 204: ""}
     path = work_dir(spark, "pipeline-test")
-    rows = [(i, t, None, f"s{i % 3}" if i % 5 else None, len(t or ""), "own") for i, t in texts.items()]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, size string").write.parquet(f"{path}/documents.parquet")
+    rows = [(i, t, None, f"s{i % 3}" if i % 5 else None, len(t or ""), "own", 7) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, size string, secrets int").write.parquet(f"{path}/documents.parquet")
     labels = [(i, 1, int(i in toxic)) for i in texts if i % 2]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
