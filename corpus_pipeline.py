@@ -16,7 +16,10 @@ from opsmetrics.runtime import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out documents that score as toxic; the model learns from labelled ones."""
+    """Leaves out documents that score as toxic; the model learns from labelled ones.
+
+    NULL and empty texts are scored like any other; every other row and column stays.
+    """
     model = toxicity.fit_toxicity(docs, toxicity.training_labels(read_table(spark, sf_dir, "labels")))
     return docs.where(model.score(F.col("text")) < toxicity.THRESHOLD)
 
@@ -54,14 +57,23 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps every document, with its secrets replaced and its length brought up to date."""
-    found = secret_scan.scan_secrets(docs, redact=True)
-    text = F.col("secrets.text")
-    new = {"text": text} | ({"n_chars": F.when(F.size("secrets.spans") > 0, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    secrets = "secrets"
+    while secrets in docs.columns:
+        secrets += "_"
+    found = secret_scan.scan_secrets(docs, redact=True, column=secrets)
+    new = {"text": F.col(secrets)["text"]}
+    if "n_chars" in docs.columns:
+        changed = F.size(F.col(secrets)["spans"]) > 0
+        new["n_chars"] = F.when(changed, F.length(new["text"])).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return found.withColumns(new).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time the mix takes a document, ordered by position in the run."""
+    """One row for each time the mix takes a document, ordered by position in the run.
+
+    Documents without words have a place like any other; those without a source are a
+    source of their own.
+    """
     return mixing.training_order(mixing.assign_positions(docs, mixing.weight_schedule(docs)))
 
 
