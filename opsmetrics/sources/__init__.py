@@ -1,5 +1,5 @@
 """Readers and writers: CSV, JSON Lines, Parquet (plain and hour-partitioned)
-and JDBC; and the store of ids already counted."""
+and JDBC; tables replaced by switching versions; and the store of ids already counted."""
 
 from opsmetrics.sources.idstore import IdStore
 from opsmetrics.sources.jdbc import JdbcTable, embedded_database, jdbc_scan, jdbc_sink
@@ -13,10 +13,12 @@ from opsmetrics.sources.files import (
     parquet_sink,
     partitioned_scan,
 )
+from opsmetrics.sources.versions import VersionedTable
 
 __all__ = [
     "IdStore",
     "JdbcTable",
+    "VersionedTable",
     "embedded_database",
     "jdbc_scan",
     "jdbc_sink",

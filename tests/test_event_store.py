@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from opsmetrics.functions import parse_consent_token
 from opsmetrics.plans import consent as C
 from opsmetrics.runtime import work_dir
-from opsmetrics.sources import IdStore, parquet_scan, parquet_sink
+from opsmetrics.sources import IdStore, VersionedTable, parquet_scan, parquet_sink
 
 EVENTS = "id string, type string, domain string, datehour string"
 
@@ -27,6 +27,19 @@ def test_saving_again_replaces_the_table(spark):
     assert parquet_scan(spark, path, ["id"]).count() == 2
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark):
+    table = VersionedTable(spark, work_dir(spark, "versions"))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.replace(spark.range(9))
+    reader = table.read()
+    with pytest.raises(Exception, match="broken row"):
+        table.replace(spark.range(100).select(F.when(F.col("id") == 70, F.raise_error("broken row")).otherwise(F.col("id")).alias("id")))
+    assert table.read().count() == 9
+    table.replace(spark.range(3), partition_by=[])
+    assert table.read().count() == 3 and reader.count() == 9
+
+
 RAW = "id string, datetime string, domain string, type string, user struct<id:string,country:string,token:string>, datehour string"
 
 
