@@ -108,16 +108,16 @@ def read_raw_events(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def by_hour_layout(events: DataFrame) -> DataFrame:
-    """Arrange rows for an hour-partitioned write: range-partitioned by
-    (datehour, id), so each task writes a contiguous run of hours (few files
-    per hour directory) and a busy hour is split across tasks by id."""
-    return events.repartitionByRange("datehour", "id")
+    """Arrange rows for an hour-partitioned write: an hour's rows come together (few
+    files per hour directory), and a busy hour is split across tasks by its size. The
+    rows are computed once; ranges would need a pass before, to find their bounds."""
+    return events.hint("rebalance", "datehour")
 
 
 def land_raw_events(events: DataFrame, raw_path: str) -> None:
-    """Write events as JSON Lines in ``datehour=...`` directories, the layout
-    the raw-event jobs consume."""
-    json_sink(by_hour_layout(events), raw_path, partition_by=["datehour"])
+    """Write events as compressed JSON Lines in ``datehour=...`` directories, the
+    layout the raw-event jobs consume."""
+    json_sink(by_hour_layout(events), raw_path, partition_by=["datehour"], compression="gzip")
 
 
 # ---------------------------------------------------------------------------

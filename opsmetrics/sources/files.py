@@ -97,10 +97,10 @@ def json_lines_scan(spark: SparkSession, path: str, schema: Schema, partition_sc
     return read.select(event.alias("_event"), *partitions, F.when(~F.col("_readable"), F.col("value")).alias(broken)).select("_event.*", *partitions, broken)
 
 
-def json_sink(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def json_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "none") -> None:
     """Replace ``path`` with JSON Lines files, optionally one directory per
     partition value."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

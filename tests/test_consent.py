@@ -157,3 +157,13 @@ def test_compaction_replaces_only_hours_in_the_input(spark, data_dir):
     elsewhere = full.where(F.col("datehour") != hour).select("id")
     assert got[hour] == C.kept_events(part).join(elsewhere, "id", "left_anti").count()
     assert {h: n for h, n in got.items() if h != hour} == {h: n for h, n in per_hour.items() if h != hour}
+
+
+@pytest.mark.parametrize("job", [C.consent_metrics_job])
+def test_raw_hours_are_compressed(spark, tmp_path, monkeypatch, job):
+    events = spark.createDataFrame([(str(i), None, "a.example", "pageview", None, "2024-03-04-10") for i in range(50)], C.EVENT_SCHEMA)
+    events.write.parquet(str(tmp_path / "consent_events.parquet"))
+    monkeypatch.setattr(C, "work_dir", lambda spark, name: str(tmp_path / name))
+    assert [r.pageviews for r in job(spark, str(tmp_path)).collect()] == [50]
+    raw = [p.name for p in tmp_path.glob("*/raw/*/part-*")]
+    assert raw and all(name.endswith(".json.gz") for name in raw)
