@@ -159,7 +159,7 @@ def test_compaction_replaces_only_hours_in_the_input(spark, data_dir):
     assert {h: n for h, n in got.items() if h != hour} == {h: n for h, n in per_hour.items() if h != hour}
 
 
-@pytest.mark.parametrize("job", [C.consent_metrics_job])
+@pytest.mark.parametrize("job", [C.consent_metrics_job, C.consent_metrics_csv_job])
 def test_raw_hours_are_compressed(spark, tmp_path, monkeypatch, job):
     events = spark.createDataFrame([(str(i), None, "a.example", "pageview", None, "2024-03-04-10") for i in range(50)], C.EVENT_SCHEMA)
     events.write.parquet(str(tmp_path / "consent_events.parquet"))
