@@ -29,8 +29,8 @@ class ConsentToken:
     def is_object(self) -> Column:
         """True when the token is a JSON object (``{}`` included)."""
         only = F.size(F.try_variant_get(self.parsed, "$", "array<variant>")) == 1
-        kind = F.schema_of_variant(F.try_variant_get(self.parsed, "$[0]", "variant"))
-        return F.coalesce(only & kind.startswith("OBJECT"), F.lit(False))
+        # Only an object can be read as a map; its values aren't looked into.
+        return F.coalesce(only, F.lit(False)) & F.try_variant_get(self.parsed, "$[0]", "map<string,variant>").isNotNull()
 
     def _enabled(self, part: str) -> Column:
         """The elements of ``<part>.enabled``; NULL when it is not a list."""

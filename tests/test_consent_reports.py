@@ -71,3 +71,16 @@ def test_broken_lines_are_set_aside_with_their_text(spark):
     assert sorted(r.line for r in aside.collect()) == sorted(bad) and {r.datehour for r in aside.collect()} == {"2024-03-04-05"}
     events = spark.read.parquet(f"{base}/events").collect()
     assert sorted(r.id or "" for r in events) == ["", "1", "1"] and {r.user_id for r in events} == {"u", None}
+
+
+def test_hour_layout_computes_rows_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    events = spark.range(1000).selectExpr("CAST(id AS STRING) AS id", "CONCAT('2024-03-04-1', id % 7) AS datehour")
+    C.by_hour_layout(events.mapInArrow(counted, events.schema)).write.partitionBy("datehour").parquet(str(tmp_path / "events"))
+    assert seen.value == 1000 == spark.read.parquet(str(tmp_path / "events")).count()
